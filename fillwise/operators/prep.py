@@ -114,35 +114,43 @@ def impute_running(stream: DataFrame, features: list[Feature], block_rows: int =
     """Fill missing cells from statistics of the line's strictly earlier present values.
 
     Numbers get the running mean; categories and booleans the running mode, ties to
-    the smallest value. Filled values are not counted for later rows. For the mode,
-    each value's running count is a prefix scan keyed by (line, value); the mode at a
-    row is then the running maximum of (count, smaller value first) over earlier rows.
+    the smallest value (code-point order, false before true). Filled values are not
+    counted for later rows. For the mode, categorical cells go to long form; each
+    value's running count is a prefix scan keyed by (line, feature, value), and the
+    mode at a row is the running maximum of (count, smaller value first) over the
+    line's earlier cells of that feature.
     """
-    d = stream
+    nums = [f for f in features if f.kind == "numeric"]
+    cats = [f for f in features if f.kind != "numeric"]
     specs = []
-    for f in features:
-        if f.kind == "numeric":
-            x = F.col(f.name).cast("double")
-            specs += [(f"_s_{f.name}", "sum", x), (f"_n_{f.name}", "count", x)]
-            continue
-        v = F.col(f.name)
-        ranks = (d.where(v.isNotNull()).select("line_id", v.alias("_v")).distinct()
-                 .withColumn(f"_r_{f.name}", F.dense_rank().over(Window.partitionBy("line_id").orderBy("_v"))))
-        d = (d.join(ranks.withColumnRenamed("_v", f.name), ["line_id", f.name], "left"))
-        d = running(d, ["line_id", f.name], "seq", [(f"_c_{f.name}", "count", v)], inclusive=True,
-                    block_rows=block_rows)
-        ev = F.when(v.isNotNull(), F.struct(F.col(f"_c_{f.name}").alias("c"), (-F.col(f"_r_{f.name}")).alias("r"),
-                                            v.alias("v")))
-        specs.append((f"_m_{f.name}", "max", ev))
-    d = running(d, ["line_id"], "seq", specs, inclusive=False, block_rows=block_rows)
+    for f in nums:
+        x = F.col(f.name).cast("double")
+        specs += [(f"_s_{f.name}", "sum", x), (f"_n_{f.name}", "count", x)]
+    d = running(stream, ["line_id"], "seq", specs, inclusive=False, block_rows=block_rows) if specs else stream
+    if cats:
+        cells = F.explode(F.array(*[F.struct(F.lit(f.name).alias("feature"), F.col(f.name).cast("string").alias("value"))
+                                    for f in cats]))
+        long = stream.select("line_id", "seq", cells.alias("c")).select("line_id", "seq", "c.feature", "c.value")
+        ranks = (long.where(F.col("value").isNotNull()).select("line_id", "feature", "value").distinct()
+                 .withColumn("_r", F.dense_rank().over(Window.partitionBy("line_id", "feature").orderBy("value"))))
+        long = long.join(ranks, ["line_id", "feature", "value"], "left")
+        long = running(long, ["line_id", "feature", "value"], "seq", [("_c", "count", F.col("value"))],
+                       inclusive=True, block_rows=block_rows)
+        ev = F.when(F.col("value").isNotNull(), F.struct(F.col("_c").alias("c"), (-F.col("_r")).alias("r"),
+                                                         F.col("value").alias("v")))
+        long = running(long, ["line_id", "feature"], "seq", [("_m", "max", ev)], inclusive=False,
+                       block_rows=block_rows)
+        modes = long.groupBy("line_id", "seq").agg(
+            *[F.max(F.when(F.col("feature") == f.name, F.col("_m")["v"])).alias(f"_mode_{f.name}") for f in cats])
+        d = d.join(modes, ["line_id", "seq"])
     out = []
     for f in features:
         if f.kind == "numeric":
             mean = F.col(f"_s_{f.name}") / F.col(f"_n_{f.name}")
-            filled = F.when(F.col(f"_n_{f.name}") > 0, mean)
-            out.append(F.coalesce(F.col(f.name).cast("double"), filled).alias(f.name))
+            out.append(F.coalesce(F.col(f.name).cast("double"), F.when(F.col(f"_n_{f.name}") > 0, mean)).alias(f.name))
         else:
-            out.append(F.coalesce(F.col(f.name), F.col(f"_m_{f.name}")["v"]).alias(f.name))
+            dtype = stream.schema[f.name].dataType
+            out.append(F.coalesce(F.col(f.name), F.col(f"_mode_{f.name}").cast(dtype)).alias(f.name))
     return d.select(*KEYS, *out)
 
 

@@ -104,7 +104,8 @@ def running_minmax_scale_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def impute_running_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing values filled from each line's earlier rows: running mean or running mode."""
-    return prep.impute_running(_stream(spark, base_dir), _features(spark, base_dir))
+    from ..sinks.stage import stage
+    return prep.impute_running(stage(_stream(spark, base_dir), "unit_stream"), _features(spark, base_dir))
 
 
 def masked_truth(spark: SparkSession, base_dir: str, rate: float = MASK_RATE, seed: int = MASK_SEED) -> DataFrame:
