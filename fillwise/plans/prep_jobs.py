@@ -165,3 +165,154 @@ def upsert_current_units_job(spark: SparkSession, base_dir: str) -> DataFrame:
     for i in range(3):
         current_table.merge(spark, target, units.where(part == i), feats)
     return current_table.read_current(spark, target)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs above.
+
+_STREAM_SQL = """
+u AS (SELECT DISTINCT ON (unit_id, loaded_at) * FROM units),
+s AS (
+  SELECT unit_id, loaded_at, line_id, observed_at,
+         CASE WHEN isnan(temp_c) THEN NULL ELSE temp_c END AS temp_c,
+         CASE WHEN isnan(pressure_kpa) THEN NULL ELSE pressure_kpa END AS pressure_kpa,
+         CASE WHEN isnan(vibration_mm_s) THEN NULL ELSE vibration_mm_s END AS vibration_mm_s,
+         CASE WHEN isnan(torque_nm) THEN NULL ELSE torque_nm END AS torque_nm,
+         CASE WHEN isnan(humidity_pct) THEN NULL ELSE humidity_pct END AS humidity_pct,
+         cycle_ms, material, shift, coated, defect_class,
+         row_number() OVER (PARTITION BY line_id ORDER BY loaded_at, unit_id) - 1 AS seq
+  FROM u WHERE defect_class IS NOT NULL
+)"""
+
+LOAD_UNITS_SQL = """
+SELECT unit_id, line_id, observed_at, loaded_at,
+       CASE WHEN isnan(temp_c) THEN NULL ELSE temp_c END AS temp_c,
+       CASE WHEN isnan(pressure_kpa) THEN NULL ELSE pressure_kpa END AS pressure_kpa,
+       CASE WHEN isnan(vibration_mm_s) THEN NULL ELSE vibration_mm_s END AS vibration_mm_s,
+       CASE WHEN isnan(torque_nm) THEN NULL ELSE torque_nm END AS torque_nm,
+       CASE WHEN isnan(humidity_pct) THEN NULL ELSE humidity_pct END AS humidity_pct,
+       cycle_ms, material, shift, coated, defect_class, note
+FROM units
+WHERE defect_class IN ('ok', 'minor', 'major') AND loaded_at >= observed_at"""
+
+DEDUPE_UNIT_LOADS_SQL = "SELECT DISTINCT ON (unit_id, loaded_at) * FROM units"
+
+LATE_ARRIVALS_SQL = """
+SELECT DISTINCT unit_id, loaded_at, line_id, observed_at,
+       (epoch_us(loaded_at) - epoch_us(observed_at)) / 1e6 AS delay_s
+FROM units WHERE epoch_us(loaded_at) - epoch_us(observed_at) > 3600000000"""
+
+ASSIGN_STREAM_SEQUENCE_SQL = """
+SELECT unit_id, loaded_at, line_id, row_number() OVER (PARTITION BY line_id ORDER BY loaded_at, unit_id) - 1 AS seq
+FROM (SELECT DISTINCT ON (unit_id, loaded_at) * FROM units)"""
+
+FIRST_N_PER_LINE_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY line_id ORDER BY loaded_at, unit_id) AS rn
+  FROM (SELECT DISTINCT ON (unit_id, loaded_at) * FROM units)) WHERE rn <= 20000"""
+
+UNPIVOT_CELLS_SQL = f"""WITH {_STREAM_SQL}
+SELECT unit_id, loaded_at, line_id, seq, defect_class, 'temp_c' AS feature, temp_c AS num, NULL::VARCHAR AS cat FROM s
+UNION ALL SELECT unit_id, loaded_at, line_id, seq, defect_class, 'pressure_kpa', pressure_kpa, NULL FROM s
+UNION ALL SELECT unit_id, loaded_at, line_id, seq, defect_class, 'vibration_mm_s', vibration_mm_s, NULL FROM s
+UNION ALL SELECT unit_id, loaded_at, line_id, seq, defect_class, 'torque_nm', torque_nm, NULL FROM s
+UNION ALL SELECT unit_id, loaded_at, line_id, seq, defect_class, 'humidity_pct', humidity_pct, NULL FROM s
+UNION ALL SELECT unit_id, loaded_at, line_id, seq, defect_class, 'cycle_ms', cycle_ms::DOUBLE, NULL FROM s
+UNION ALL SELECT unit_id, loaded_at, line_id, seq, defect_class, 'material', NULL, material FROM s
+UNION ALL SELECT unit_id, loaded_at, line_id, seq, defect_class, 'shift', NULL, shift FROM s
+UNION ALL SELECT unit_id, loaded_at, line_id, seq, defect_class, 'coated', coated::DOUBLE, NULL FROM s"""
+
+_FEATURES = ["temp_c", "pressure_kpa", "vibration_mm_s", "torque_nm", "humidity_pct", "cycle_ms", "material",
+             "shift", "coated"]
+
+MISSING_KNOWN_SPLIT_SQL = f"""WITH {_STREAM_SQL}
+SELECT unit_id, loaded_at, line_id, seq,
+       list_filter([{', '.join(f"CASE WHEN {f} IS NULL THEN '{f}' END" for f in _FEATURES)}], lambda x: x IS NOT NULL) AS missing,
+       list_filter([{', '.join(f"CASE WHEN {f} IS NOT NULL THEN '{f}' END" for f in _FEATURES)}], lambda x: x IS NOT NULL) AS known,
+       {' AND '.join(f"{f} IS NOT NULL" for f in _FEATURES)} AS complete
+FROM s"""
+
+PAIR_OBSERVED_WITH_TRUTH_SQL = f"""WITH {_STREAM_SQL}
+SELECT s.unit_id, s.loaded_at, s.line_id, s.seq, s.defect_class,
+       {', '.join(f"s.{f} AS obs_{f}" for f in _FEATURES)},
+       {', '.join(f"t.{f} AS true_{f}" for f in _FEATURES)},
+       t.unit_id IS NOT NULL AS has_truth
+FROM s LEFT JOIN unit_truth t ON t.unit_id = s.unit_id"""
+
+_NUMERIC = ["temp_c", "pressure_kpa", "vibration_mm_s", "torque_nm", "humidity_pct", "cycle_ms"]
+
+
+def _scale_sql(x: str, f: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN NULL WHEN hi_{f} = lo_{f} THEN 0.0 "
+            f"ELSE ({x} - lo_{f}) / (hi_{f} - lo_{f}) END")
+
+
+RUNNING_MINMAX_SCALE_SQL = f"""WITH {_STREAM_SQL},
+p AS (
+  SELECT s.unit_id, s.loaded_at, s.line_id, s.seq,
+         {', '.join(f"s.{f}::DOUBLE AS o_{f}, t.{f}::DOUBLE AS t_{f}" for f in _NUMERIC)},
+         s.coated::DOUBLE AS obs_coated, t.coated::DOUBLE AS true_coated,
+         {', '.join(f"min(s.{f}::DOUBLE) OVER w AS lo_{f}, max(s.{f}::DOUBLE) OVER w AS hi_{f}" for f in _NUMERIC)}
+  FROM s LEFT JOIN unit_truth t ON t.unit_id = s.unit_id
+  WINDOW w AS (PARTITION BY s.line_id ORDER BY s.seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT unit_id, loaded_at, line_id, seq,
+       {', '.join(f"{_scale_sql('o_' + f, f)} AS obs_{f}, {_scale_sql('t_' + f, f)} AS true_{f}" for f in _NUMERIC)},
+       obs_coated, true_coated
+FROM p"""
+
+
+def _mode_sql(f: str) -> str:
+    return f"""
+m_{f} AS (
+  SELECT line_id, seq, v FROM (
+    SELECT r.line_id, r.seq, e.{f}::VARCHAR AS v,
+           row_number() OVER (PARTITION BY r.line_id, r.seq ORDER BY count(*) DESC, e.{f}::VARCHAR) AS k
+    FROM s r JOIN s e ON e.line_id = r.line_id AND e.seq < r.seq AND e.{f} IS NOT NULL
+    WHERE r.{f} IS NULL
+    GROUP BY r.line_id, r.seq, e.{f}::VARCHAR) WHERE k = 1
+)"""
+
+
+IMPUTE_RUNNING_SQL = f"""WITH {_STREAM_SQL},
+{','.join(_mode_sql(f) for f in ['material', 'shift', 'coated'])},
+nm AS (
+  SELECT line_id, seq,
+         {', '.join(f"avg({f}::DOUBLE) OVER w AS a_{f}" for f in _NUMERIC)}
+  FROM s WINDOW w AS (PARTITION BY line_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT s.unit_id, s.loaded_at, s.line_id, s.seq,
+       {', '.join(f"coalesce(s.{f}::DOUBLE, nm.a_{f}) AS {f}" for f in _NUMERIC)},
+       coalesce(s.material, m_material.v) AS material, coalesce(s.shift, m_shift.v) AS shift,
+       coalesce(s.coated, m_coated.v::BOOLEAN) AS coated
+FROM s JOIN nm USING (line_id, seq)
+LEFT JOIN m_material USING (line_id, seq) LEFT JOIN m_shift USING (line_id, seq)
+LEFT JOIN m_coated USING (line_id, seq)"""
+
+TRUTH_COVERAGE_REPORT_SQL = f"""WITH {_STREAM_SQL},
+p AS (SELECT s.*, t.unit_id IS NOT NULL AS has_truth,
+             {', '.join(f"(t.{f} IS NULL OR isnan(t.{f}::DOUBLE)) AS tn_{f}" if f in _NUMERIC[:5] else f"t.{f} IS NULL AS tn_{f}" for f in _FEATURES)}
+      FROM s LEFT JOIN unit_truth t ON t.unit_id = s.unit_id),
+cells AS ({' UNION ALL '.join(f"SELECT line_id, '{f}' AS feature, {f} IS NULL AS m, has_truth, tn_{f} AS tn FROM p" for f in _FEATURES)})
+SELECT line_id, feature, count(*) FILTER (WHERE m) AS missing,
+       count(*) FILTER (WHERE m AND NOT has_truth) AS no_truth,
+       count(*) FILTER (WHERE m AND has_truth AND tn) AS truth_null,
+       count(*) FILTER (WHERE m) - count(*) FILTER (WHERE m AND NOT has_truth)
+         - count(*) FILTER (WHERE m AND has_truth AND tn) AS buyable
+FROM cells GROUP BY ALL"""
+
+_VALUE_COLS = _FEATURES + ["defect_class", "note"]
+
+
+def _present(c: str) -> str:
+    if c in _NUMERIC[:5]:
+        return f"{c} IS NOT NULL AND NOT isnan({c})"
+    return f"{c} IS NOT NULL"
+
+
+UPSERT_CURRENT_UNITS_SQL = f"""
+WITH u AS (SELECT DISTINCT ON (unit_id, loaded_at) * FROM units)
+SELECT unit_id, arg_max(line_id, loaded_at) AS line_id, arg_max(observed_at, loaded_at) AS observed_at,
+       max(loaded_at) AS loaded_at,
+       {', '.join(f"arg_max({c}, loaded_at) FILTER (WHERE {_present(c)}) AS {c}" for c in _VALUE_COLS)},
+       CAST(count(*) AS INTEGER) AS versions
+FROM u GROUP BY unit_id"""
