@@ -86,11 +86,13 @@ def _scaled(x: Column, lo: Column, hi: Column) -> Column:
     return F.when(x.isNull(), F.lit(None)).when(hi == lo, F.lit(0.0)).otherwise((x - lo) / (hi - lo))
 
 
-def running_minmax(paired: DataFrame, features: list[Feature], block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def running_minmax(paired: DataFrame, features: list[Feature], block_rows: int = DEFAULT_BLOCK_ROWS,
+                   keep_categorical: bool = False) -> DataFrame:
     """Scale obs_ and true_ numeric values with each line's running bounds of observed values.
 
     Bounds include the current row; true values use the same bounds, unclipped.
-    Booleans pass through as 1.0/0.0. Adds ``lo_f``/``hi_f`` per numeric feature.
+    Booleans pass through as 1.0/0.0. With ``keep_categorical`` the label and the
+    categorical obs_/true_ columns are kept as they are.
     """
     nums = [f for f in features if f.kind == "numeric"]
     specs = []
@@ -107,7 +109,10 @@ def running_minmax(paired: DataFrame, features: list[Feature], block_rows: int =
         elif f.kind == "boolean":
             out += [F.col(f"obs_{f.name}").cast("double").alias(f"obs_{f.name}"),
                     F.col(f"true_{f.name}").cast("double").alias(f"true_{f.name}")]
-    return d.select(*KEYS, *out)
+        elif keep_categorical:
+            out += [F.col(f"obs_{f.name}"), F.col(f"true_{f.name}")]
+    extra = [LABEL] if keep_categorical else []
+    return d.select(*KEYS, *extra, *out)
 
 
 def impute_running(stream: DataFrame, features: list[Feature], block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
