@@ -316,3 +316,38 @@ SELECT unit_id, arg_max(line_id, loaded_at) AS line_id, arg_max(observed_at, loa
        {', '.join(f"arg_max({c}, loaded_at) FILTER (WHERE {_present(c)}) AS {c}" for c in _VALUE_COLS)},
        CAST(count(*) AS INTEGER) AS versions
 FROM u GROUP BY unit_id"""
+
+
+def widen_feed_messages(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Widen device messages against the catalog; write the table and the quarantine."""
+    from ..sources.feed import widen
+    feed = read_named(spark, base_dir, "feed_messages")
+    wide, bad = widen(feed, _features(spark, base_dir))
+    wide.write.mode("overwrite").parquet(f"{out_dir}/widened")
+    bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/widened"), spark.read.parquet(f"{out_dir}/quarantine")
+
+
+def widen_feed_messages_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Device messages as a labelled table with one typed column per catalog feature."""
+    wide, _ = widen_feed_messages(spark, base_dir, work_dir(spark, "widen_feed"))
+    return wide
+
+
+def _json_num_sql(k: str) -> str:
+    t = f"json_type(payload, '$.{k}')"
+    x = (f"CASE WHEN {t} IN ('DOUBLE', 'UBIGINT', 'BIGINT') THEN json_extract(payload, '$.{k}')::DOUBLE "
+         f"WHEN {t} = 'VARCHAR' THEN try_cast(json_extract_string(payload, '$.{k}') AS DOUBLE) END")
+    return f"CASE WHEN isnan({x}) THEN NULL ELSE {x} END AS {k}"
+
+
+WIDEN_FEED_MESSAGES_SQL = f"""
+WITH f AS (SELECT * FROM feed_messages WHERE json_valid(payload) AND json_type(payload) = 'OBJECT')
+SELECT msg_id, line_id, sent_at, defect_class,
+       {', '.join(_json_num_sql(k) for k in _NUMERIC)},
+       CASE WHEN json_type(payload, '$.material') = 'VARCHAR' THEN json_extract_string(payload, '$.material') END
+         AS material,
+       CASE WHEN json_type(payload, '$.shift') = 'VARCHAR' THEN json_extract_string(payload, '$.shift') END AS shift,
+       CASE WHEN json_type(payload, '$.coated') = 'BOOLEAN' THEN json_extract(payload, '$.coated')::BOOLEAN END
+         AS coated
+FROM f"""

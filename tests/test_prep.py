@@ -17,6 +17,7 @@ CASES = [
     ("impute_running", J.IMPUTE_RUNNING_SQL),
     ("truth_coverage_report", J.TRUTH_COVERAGE_REPORT_SQL),
     ("upsert_current_units", J.UPSERT_CURRENT_UNITS_SQL),
+    ("widen_feed_messages", J.WIDEN_FEED_MESSAGES_SQL),
 ]
 
 
