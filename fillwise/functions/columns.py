@@ -44,3 +44,9 @@ def kappa(n: Column, correct: Column, e: Column) -> Column:
 
 def accuracy(n: Column, correct: Column) -> Column:
     return F.when(n == 0, F.lit(0.0)).otherwise(correct.cast("double") / n.cast("double"))
+
+
+def compact(items: list[Column], element_type: str = "string") -> Column:
+    """The non-NULL items as an array, in order, without a lambda (so it stays in generated code)."""
+    empty = F.array().cast(f"array<{element_type}>")
+    return F.flatten(F.array(*[F.when(c.isNotNull(), F.array(c)).otherwise(empty) for c in items]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..catalog import Feature
-from ..functions.columns import is_missing, nan_to_null, uniform
+from ..functions.columns import compact, is_missing, nan_to_null, uniform
 from ..sources import schemas
 from ..sources.tables import LABEL
 from .sequence import DEFAULT_BLOCK_ROWS, running, with_sequence
@@ -64,10 +64,8 @@ def unpivot_cells(stream: DataFrame, features: list[Feature]) -> DataFrame:
 def missing_known(stream: DataFrame, features: list[Feature]) -> DataFrame:
     """Names of the missing and of the known features of each row, in pos order."""
     types = {f.name: f.dataType for f in stream.schema.fields}
-    flags = F.array(*[F.struct(F.lit(f.name).alias("f"), is_missing(F.col(f.name), types[f.name]).alias("m"))
-                      for f in features])
-    missing = F.transform(F.filter(flags, lambda x: x["m"]), lambda x: x["f"])
-    known = F.transform(F.filter(flags, lambda x: ~x["m"]), lambda x: x["f"])
+    missing = compact([F.when(is_missing(F.col(f.name), types[f.name]), F.lit(f.name)) for f in features])
+    known = compact([F.when(~is_missing(F.col(f.name), types[f.name]), F.lit(f.name)) for f in features])
     return stream.select(*KEYS, missing.alias("missing"), known.alias("known"),
                          (F.size(missing) == 0).alias("complete"))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..catalog import Feature
+from ..functions.columns import compact
 from ..functions.window_aed import categorical_window_aed, merit_from_aed, numeric_window_aed
 from ..session import ship_package
 from ..sources.tables import LABEL
@@ -91,8 +92,9 @@ def sliding_merits(scaled: DataFrame, features: list[Feature], window: int = WIN
 
 def merits_map(features: list[Feature]) -> Column:
     """A map from feature to merit holding only the features that have a merit."""
-    entries = F.array(*[F.struct(F.lit(f.name).alias("key"), F.col(merit_col(f)).alias("value")) for f in features])
-    return F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull()))
+    entries = [F.when(F.col(merit_col(f)).isNotNull(),
+                      F.struct(F.lit(f.name).alias("key"), F.col(merit_col(f)).alias("value"))) for f in features]
+    return F.map_from_entries(compact(entries, "struct<key:string,value:double>"))
 
 
 def has_missing(features: list[Feature], schema: T.StructType) -> Column:

@@ -75,8 +75,7 @@ def _incomplete(rows: DataFrame, feats: list[Feature]) -> DataFrame:
 def _select_job(strategy: str):
     def job(spark: SparkSession, base_dir: str) -> DataFrame:
         rows, feats = rows_with_merits(spark, base_dir)
-        return _incomplete(rows, feats).select(*KEYS, selection.candidates(feats, rows.schema, strategy, K)
-                                                .alias("candidates"))
+        return selection.with_candidates(_incomplete(rows, feats), feats, strategy, K).select(*KEYS, "candidates")
     job.__doc__ = f"Purchase candidates of every incomplete row by the {strategy} strategy (k = {K})."
     return job
 
