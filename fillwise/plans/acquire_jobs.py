@@ -44,12 +44,20 @@ def sliding_feature_merits_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.select(*KEYS, sliding.merits_map(feats).alias("merits"))
 
 
-def rows_with_merits(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[Feature]]:
-    """Stream rows with their feature values, as_of_seq and the merits in force."""
+def rows_with_merits(spark: SparkSession, base_dir: str, scorer=None,
+                     stream: DataFrame | None = None) -> tuple[DataFrame, list[Feature]]:
+    """Stream rows with their feature values and the merits in force (``m_<feature>``).
+
+    The default scorer is sliding-window AED with merits as of the latest incomplete
+    row (and ``as_of_seq``); any scorer from ``fillwise.operators.scorers`` can be given.
+    """
     feats = features(spark, base_dir)
-    stream = staged_stream(spark, base_dir)
-    asof = sliding.merits_as_of(stream, observed_merits(stream, feats), feats)
-    rows = stream.join(asof.drop("unit_id", "loaded_at"), ["line_id", "seq"])
+    stream = stream if stream is not None else staged_stream(spark, base_dir)
+    if scorer is None:
+        merits = sliding.merits_as_of(stream, observed_merits(stream, feats), feats)
+    else:
+        merits = scorer(stream, feats)
+    rows = stream.join(merits.drop("unit_id", "loaded_at"), ["line_id", "seq"])
     return rows, feats
 
 
@@ -136,16 +144,23 @@ def apply_acquisitions(stream: DataFrame, decisions: DataFrame, truth: DataFrame
 
 
 def acquire_no_feedback(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                        strategy: str = STRATEGY, k: int = K, b: float = B) -> tuple[DataFrame, DataFrame]:
-    """Decision log and enriched rows, both written below ``out_dir``."""
+                        strategy: str = STRATEGY, k: int = K, b: float = B, scorer=None
+                        ) -> tuple[DataFrame, DataFrame]:
+    """Decision log and enriched rows, both written below ``out_dir``.
+
+    Strategy and parameters are checked before any work.
+    """
     selection.check_strategy(strategy, k)
+    if b < 0:
+        raise ValueError("budget per row must not be negative")
     out_dir = out_dir or work_dir(spark, "acquire_no_feedback")
-    rows, feats = rows_with_merits(spark, base_dir)
+    stream = staged_stream(spark, base_dir)
+    rows, feats = rows_with_merits(spark, base_dir, scorer, stream)
     decisions = decide_no_feedback(rows, feats, strategy, k, b)
     decisions.write.mode("overwrite").parquet(f"{out_dir}/decisions")
     decisions = spark.read.parquet(f"{out_dir}/decisions")
     truth = read_named(spark, base_dir, "unit_truth")
-    enriched = apply_acquisitions(staged_stream(spark, base_dir), decisions, truth, feats)
+    enriched = apply_acquisitions(stream, decisions, truth, feats)
     enriched.write.mode("overwrite").parquet(f"{out_dir}/enriched")
     return decisions, spark.read.parquet(f"{out_dir}/enriched")
 
@@ -182,3 +197,12 @@ def acquisitions_by_feature_job(spark: SparkSession, base_dir: str) -> DataFrame
                     (bought * F.col("price")).alias("spent"),
                     F.when(F.coalesce("_missing", F.lit(0)) == 0, F.lit(0.0))
                     .otherwise(bought / F.col("_missing")).alias("bought_share"))
+
+
+def custom_scorer_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Offers of every incomplete row when a user's scorer replaces AED: here the cost-only
+    scorer (merit = 1 / price), plugged into the same selection and pricing."""
+    from ..operators.scorers import price_scorer
+    rows, feats = rows_with_merits(spark, base_dir, price_scorer())
+    o = selection.make_offers(rows, feats, STRATEGY, K)
+    return o.where("has_offer").select(*KEYS, "candidates", "total_cost", "quality_before", "quality_after", "gain")

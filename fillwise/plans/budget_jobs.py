@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,30 @@ def lane_budget_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return budget.lane_budget_gate(requests(spark, base_dir), B, 4)
 
 
+@dataclass
+class ReserveBudget(budget.BudgetPolicy):
+    """A user-defined policy for the keyed budget scan: approve an offer only when its
+    gain is positive and it leaves a reserve share of the budget earned so far unspent."""
+
+    b: float = 1.0
+    reserve: float = 0.25
+    name = "reserve"
+
+    def decide(self, state, t, gain, cost):
+        if gain > 0 and state["spent"] + cost <= (1.0 - self.reserve) * self.b * t:
+            state["spent"] += cost
+            return True
+        return False
+
+
+def custom_budget_policy_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decisions of a user's own budget policy (a reserve-keeping, positive-gain gate) run by
+    the same keyed scan as the built-in gates."""
+    d = budget.run_gate(budget.request_offers(requests(spark, base_dir)), ["account_id"], "t",
+                        ReserveBudget(B, 0.25), ["request_id", "account_id"])
+    return d.select("request_id", "account_id", "t", "approved", "spent", "received")
+
+
 def budget_ledger_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account and UTC day: rows, offers, approvals, budget earned and spent, and the
     totals at the end of the day."""
