@@ -58,6 +58,7 @@ def prequential_predict(truth: DataFrame, features: list[Feature], n_blocks: int
     ordered = ordered.withColumn("block", F.floor(F.lit(n_blocks) * F.col("_pos") / F.lit(max(n, 1))).cast("long"))
     data, cols = model_columns(ordered, features)
     data = stage(data.select("unit_id", "block", label, *cols), "prequential_input", partition_by=["block"])
+    data = data.withColumn("block", F.col("block").cast("long"))
     est = estimator or default_estimator()
     parts = [data.where(F.col("block") == 0).select("unit_id", "block", F.col(label).alias("actual"),
                                                      F.lit(None).cast("string").alias("predicted"))]
