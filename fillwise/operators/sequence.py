@@ -32,11 +32,39 @@ def _bucket(df: DataFrame, col: str, bucket_seconds: int) -> Column:
     return F.floor(F.col(col).cast("double") / F.lit(float(bucket_seconds)))
 
 
+TARGET_BUCKET_ROWS = 50_000
+
+
+def bucket_seconds_for(df: DataFrame, keys: list[str], order_col: str,
+                       target_rows: int = TARGET_BUCKET_ROWS) -> int:
+    """A time-bucket width that puts about ``target_rows`` rows of the busiest key in one
+    bucket on average, from one small aggregate (count and time span per key)."""
+    dtype = df.schema[order_col].dataType
+    if not isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+        return DEFAULT_BUCKET_SECONDS
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                    (F.unix_seconds(F.max(F.col(order_col).cast("timestamp")))
+                                     - F.unix_seconds(F.min(F.col(order_col).cast("timestamp")))).alias("span"))
+    top = per_key.agg(F.max("n").alias("n"), F.max("span").alias("span")).first()
+    if top is None or not top["n"]:
+        return DEFAULT_BUCKET_SECONDS
+    span = max(int(top["span"] or 0), 1)
+    return max(1, int(span * target_rows / max(int(top["n"]), 1)) + 1)
+
+
 def with_sequence(df: DataFrame, keys: list[str], order_cols: list[str], seq_col: str = "seq",
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add a dense 0-based position per key in ``order_cols`` order (which must be total)."""
+                  bucket_seconds: int | None = None, count_keys: list[str] | None = None) -> DataFrame:
+    """Add a dense 0-based position per key in ``order_cols`` order (which must be total).
+
+    ``bucket_seconds`` (the time slice of the first order column) defaults to a width
+    sized from the data so that buckets stay bounded. ``count_keys``, when the rows are
+    unique on them, lets the bucket counts read only those narrow columns.
+    """
+    if bucket_seconds is None:
+        bucket_seconds = bucket_seconds_for(df, keys, order_cols[0])
     d = df.withColumn("_bkt", _bucket(df, order_cols[0], bucket_seconds))
-    counts = d.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
+    narrow = d.select(*keys, "_bkt", *(count_keys or []))
+    counts = narrow.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_bkt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     within = Window.partitionBy(*keys, "_bkt").orderBy(*order_cols)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.columns import nan_to_null
-from ..operators.sequence import DEFAULT_BUCKET_SECONDS, with_sequence
+from ..operators.sequence import bucket_seconds_for, with_sequence
 from . import schemas
 
 LABEL = "defect_class"
@@ -49,21 +49,25 @@ def distinct_loads(units: DataFrame) -> DataFrame:
     return units.dropDuplicates(schemas.UNIT_KEYS)
 
 
-def unit_stream(units: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def unit_stream(units: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """The ordered, clean unit stream with ``seq`` per line."""
+    if bucket_seconds is None:
+        bucket_seconds = bucket_seconds_for(units.where(F.col(LABEL).isNotNull()), ["line_id"], "loaded_at")
     clean = nan_to_null(distinct_loads(units)).where(F.col(LABEL).isNotNull())
     return with_sequence(clean, ["line_id"], UNIT_ORDER, "seq", bucket_seconds)
 
 
-def request_stream(requests: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def request_stream(requests: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Purchase requests without exact repeats, numbered ``t`` per account in
     ``requested_at, request_id`` order, with ``is_offer`` marking real offers."""
+    if bucket_seconds is None:
+        bucket_seconds = bucket_seconds_for(requests, ["account_id"], "requested_at")
     d = requests.dropDuplicates(["request_id"])
     d = d.withColumn("is_offer", F.col("cost").isNotNull() & F.col("quality_gain").isNotNull()
                      & ~F.isnan(F.col("quality_gain")))
     return with_sequence(d, ["account_id"], ["requested_at", "request_id"], "t", bucket_seconds)
 
 
-def scored_stream(outputs: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def scored_stream(outputs: DataFrame, bucket_seconds: int | None = None) -> DataFrame:
     """Model outputs numbered ``seq`` per line in ``scored_at, unit_id`` order."""
     return with_sequence(outputs, ["line_id"], ["scored_at", "unit_id"], "seq", bucket_seconds)
