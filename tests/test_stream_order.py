@@ -115,3 +115,51 @@ def test_row_feedback_matches_brute_force(spark, small):
         assert g["spent"] == pytest.approx(spent)
         assert g["received"] == pytest.approx(received)
         assert g["threshold"] == pytest.approx(thr)
+
+
+def brute_block_feedback(base_dir, k=2, b=1.0, window=200, block=1000):
+    cat = brute.catalog(base_dir)
+    prices = {f: p for f, _, _, p in cat}
+    pos = {f: i for f, i, _, _ in cat}
+    cost = {f: (1.0 if p is None else p) for f, p in prices.items()}
+    tr = brute.truth(base_dir)
+    out = {}
+    for line, rows in brute.unit_stream(base_dir).items():
+        obs = brute.scaled(rows)
+        win, merits, spent = [], {}, 0.0
+        for t, (r, (vals, lo, hi)) in enumerate(zip(rows, obs)):
+            if t % block == 0:
+                merits = brute.window_merits(win[-window:], prices)
+            missing = [f for f in brute.FEATURES if vals[f] is None]
+            cand = sorted([f for f in missing if f in merits], key=lambda f: (-round(merits[f], 12), pos[f]))[:k]
+            approved = False
+            if cand:
+                total = sum(cost[c] for c in cand)
+                if spent + total <= b * t:
+                    approved = True
+                    spent += total
+                    tv = tr.get(r["unit_id"])
+                    vals = dict(vals)
+                    for c in cand:
+                        v = None if tv is None else tv[c]
+                        if v is not None and c in brute.NUMERIC:
+                            v = 0.0 if hi[c] == lo[c] else (v - lo[c]) / (hi[c] - lo[c])
+                        elif v is not None and c == "coated":
+                            v = 1.0 if v else 0.0
+                        vals[c] = v
+            win.append((r["defect_class"], vals))
+            out[(r["unit_id"], r["loaded_at"])] = (t, cand or None, approved, spent)
+    return out
+
+
+def test_block_feedback_matches_brute_force(spark, data_dir):
+    base = f"{data_dir}/sf0.01"
+    want = brute_block_feedback(base)
+    got = {(r["unit_id"], r["loaded_at"]): r for r in FB.acquire_block_feedback_job(spark, base).collect()}
+    assert set(got) == set(want)
+    for key, (t, cand, approved, spent) in want.items():
+        g = got[key]
+        assert g["seq"] == t
+        assert (list(g["candidates"]) if g["candidates"] is not None else None) == cand, key
+        assert g["approved"] == approved, key
+        assert g["spent"] == pytest.approx(spent)
