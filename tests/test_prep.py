@@ -43,3 +43,31 @@ def test_inject_missingness_exact_counts(spark, sf):
         assert changed == 0, f
         del chosen
     assert joined.where(F.col("o.defect_class") != F.col("t.defect_class")).count() == 0
+
+
+def test_burn_in_row_is_a_copy(spark, sf):
+    out = J.prepend_burn_in_job(spark, sf)
+    truth = spark.read.parquet(f"{sf}/unit_truth.parquet")
+    n_lines = truth.select("line_id").distinct().count()
+    first = out.where("seq = 0")
+    assert first.count() == n_lines and first.where("NOT is_burn_in").count() == 0
+    assert out.count() == truth.count() + n_lines
+    assert out.where("is_burn_in AND seq <> 0").count() == 0
+    for f in ["temp_c", "material", "coated"]:
+        assert first.where(~F.col(f"obs_{f}").eqNullSafe(F.col(f"true_{f}"))).count() == 0
+    copies = first.select("line_id", "unit_id").join(out.where("seq > 0"), ["line_id", "unit_id"])
+    assert copies.count() == n_lines
+
+
+def test_probability_mask_within_bounds(spark, sf):
+    from fillwise.streaming.jobs import stream_inject_missingness_job
+    out = stream_inject_missingness_job(spark, sf)
+    truth = spark.read.parquet(f"{sf}/unit_truth.parquet")
+    n = truth.count()
+    joined = out.alias("o").join(truth.alias("t"), "unit_id")
+    for f in ["temp_c", "pressure_kpa", "material", "coated"]:
+        chosen = joined.where(F.col(f"o.{f}").isNull() & F.col(f"t.{f}").isNotNull()).count()
+        present = joined.where(F.col(f"t.{f}").isNotNull()).count()
+        expect = present * 0.25
+        assert abs(chosen - expect) <= 4 * (present * 0.25 * 0.75) ** 0.5 + 1, f
+    assert out.count() == n

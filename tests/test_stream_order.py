@@ -163,3 +163,47 @@ def test_block_feedback_matches_brute_force(spark, data_dir):
         assert (list(g["candidates"]) if g["candidates"] is not None else None) == cand, key
         assert g["approved"] == approved, key
         assert g["spent"] == pytest.approx(spent)
+
+
+def test_no_feedback_matches_brute_force(spark, small):
+    cat = brute.catalog(small)
+    prices = {f: p for f, _, _, p in cat}
+    pos = {f: i for f, i, _, _ in cat}
+    cost = {f: (1.0 if p is None else p) for f, p in prices.items()}
+    want = {}
+    for line, rows in brute.unit_stream(small).items():
+        sc = brute.scaled(rows)
+        window, merits, spent = [], {}, 0.0
+        for t, (r, (vals, _, _)) in enumerate(zip(rows, sc)):
+            missing = [f for f in brute.FEATURES if vals[f] is None]
+            if missing:
+                merits = brute.window_merits(window[-200:], prices)
+            cand = sorted([f for f in missing if f in merits], key=lambda f: (-round(merits[f], 12), pos[f]))[:2]
+            approved = False
+            if cand and spent + sum(cost[c] for c in cand) <= t:
+                approved = True
+                spent += sum(cost[c] for c in cand)
+            window.append((r["defect_class"], vals))
+            want[(r["unit_id"], r["loaded_at"])] = (cand or None, approved, spent)
+    got = {(r["unit_id"], r["loaded_at"]): r for r in A.acquire_no_feedback_job(spark, small).collect()}
+    assert set(got) == set(want)
+    for key, (cand, approved, spent) in want.items():
+        g = got[key]
+        assert (list(g["candidates"]) if g["candidates"] is not None else None) == cand, key
+        assert g["approved"] == approved and g["spent"] == pytest.approx(spent), key
+        assert g["n_acquired"] == (len(cand) if approved else 0)
+
+
+def test_enriched_rows_change_only_bought_cells(spark, small):
+    enriched = {(r["unit_id"], r["loaded_at"]): r for r in A.apply_acquisitions_job(spark, small).collect()}
+    truth = brute.truth(small)
+    for line, rows in brute.unit_stream(small).items():
+        for r in rows:
+            e = enriched[(r["unit_id"], r["loaded_at"])]
+            for f in brute.FEATURES:
+                if f in (e["bought"] or []):
+                    t = truth.get(r["unit_id"])
+                    assert r[f] is None and e[f] == (None if t is None else t[f])
+                else:
+                    assert e[f] == r[f]
+            assert e["n_acquired"] == len(e["bought"])
