@@ -5,7 +5,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..catalog import Feature
 from ..functions.columns import compact, is_missing, nan_to_null, uniform
@@ -32,9 +31,9 @@ def split_valid(units: DataFrame) -> tuple[DataFrame, DataFrame]:
 def late_loads(units: DataFrame, max_delay_seconds: float = 3600.0) -> DataFrame:
     """Distinct loads whose delay from measurement to load exceeds the limit."""
     delay = (F.unix_micros("loaded_at") - F.unix_micros("observed_at")).cast("double") / 1e6
-    return (units.dropDuplicates(schemas.UNIT_KEYS)
-            .select("unit_id", "loaded_at", "line_id", "observed_at", delay.alias("delay_s"))
+    late = (units.select("unit_id", "loaded_at", "line_id", "observed_at", delay.alias("delay_s"))
             .where(F.col("delay_s") > F.lit(float(max_delay_seconds))))
+    return late.dropDuplicates(schemas.UNIT_KEYS)
 
 
 def first_n(stream: DataFrame, n: int | None, seq_col: str = "seq") -> DataFrame:
