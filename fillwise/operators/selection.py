@@ -99,9 +99,11 @@ def with_candidates(df: DataFrame, features: list[Feature], strategy: str, k: in
     scored = {f.name: F.col(merit_col(f)).isNotNull() for f in features}
     miss = {f.name: is_missing(F.col(f.name), schema[f.name].dataType) for f in features}
     eligible = scored if strategy == "k-global-best" else {n: scored[n] & miss[n] for n in scored}
-    d = with_sort_keys(df, features)
-    d = d.select("*", *[_rank_expr(features, eligible, f).alias(f"_r_{f.name}") for f in features])
-    helpers = [f"_k_{f.name}" for f in features] + [f"_r_{f.name}" for f in features]
+    d = with_sort_keys(df, features).select("*", *[eligible[f.name].alias(f"_e_{f.name}") for f in features])
+    flag = {f.name: F.col(f"_e_{f.name}") for f in features}
+    d = d.select("*", *[_rank_expr(features, flag, f).alias(f"_r_{f.name}") for f in features])
+    helpers = ([f"_k_{f.name}" for f in features] + [f"_e_{f.name}" for f in features]
+               + [f"_r_{f.name}" for f in features])
     rank = {f.name: F.col(f"_r_{f.name}") for f in features}
     if strategy == "k-best":
         names = [_name_at(features, j) for j in range(k)]
