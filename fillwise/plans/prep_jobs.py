@@ -355,3 +355,12 @@ SELECT unit_id, line_id, observed_at, loaded_at,
        CASE WHEN isnan(humidity_pct) THEN NULL ELSE humidity_pct END AS humidity_pct,
        cycle_ms, material, shift, coated, defect_class, note
 FROM (SELECT DISTINCT ON (unit_id, loaded_at) * FROM units)"""
+
+
+def unit_indicators_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The unit stream with material and shift as 0/1 indicator columns over their stored levels."""
+    from ..operators.encoding import one_hot
+    feats = _features(spark, base_dir)
+    cats = [f.name for f in feats if f.kind == "categorical"]
+    stream = _stream(spark, base_dir).drop("note")
+    return one_hot(stream, cats)
