@@ -14,9 +14,11 @@ from ..sources.tables import read_named, request_stream
 B = 1.0
 
 
-def requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ordered request stream, staged once per job."""
-    return stage(request_stream(read_named(spark, base_dir, "purchase_requests")), "request_stream")
+def requests(spark: SparkSession, base_dir: str, staged: bool = False) -> DataFrame:
+    """The ordered request stream; staged when a job reads it more than once (a budget
+    gate's keyed scan writes its own input, so a single gate needs no extra stage)."""
+    d = request_stream(read_named(spark, base_dir, "purchase_requests"))
+    return stage(d, "request_stream") if staged else d
 
 
 def simple_budget_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -26,7 +28,7 @@ def simple_budget_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def percentile_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approve offers whose gain is in the top 20% of the account's last 100 offered gains."""
-    return budget.percentile_gate(requests(spark, base_dir), 0.2, 100)
+    return budget.percentile_gate(requests(spark, base_dir, staged=True), 0.2, 100)
 
 
 def ipf_budget_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def custom_budget_policy_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def budget_ledger_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per account and UTC day: rows, offers, approvals, budget earned and spent, and the
     totals at the end of the day."""
-    stream = requests(spark, base_dir)
+    stream = requests(spark, base_dir, staged=True)
     dec = budget.simple_budget_gate(stream, B)
     d = stream.select("request_id", "requested_at", "is_offer", "cost").join(dec, "request_id")
     return (d.groupBy("account_id", F.to_date("requested_at").alias("req_day"))
@@ -81,7 +83,7 @@ def budget_ledger_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def budget_usage_summary_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The simple gate and the IPF side by side per account: approvals, spending and budget used."""
-    stream = requests(spark, base_dir)
+    stream = requests(spark, base_dir, staged=True)
     info = stream.select("request_id", "is_offer", "quality_gain")
     parts = []
     for name, dec in (("simple", budget.simple_budget_gate(stream, B)),
