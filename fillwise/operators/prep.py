@@ -244,18 +244,3 @@ def prepend_burn_in(observed: DataFrame, truth: DataFrame, features: list[Featur
                         *[F.col(f"true_{f.name}").alias(f"obs_{f.name}") for f in features],
                         *[F.col(f"true_{f.name}") for f in features], LABEL)
     return first.unionByName(rows)
-
-
-def latest_state(units: DataFrame, features: list[Feature], extra: tuple[str, ...] = (LABEL, "note")) -> DataFrame:
-    """The latest known state of every unit: per column the value of the latest load
-    where it is present; line_id and observed_at of the latest load; the number of
-    distinct loads. Order-free and idempotent, so loads can be merged in any order."""
-    d = nan_to_null(units.dropDuplicates(schemas.UNIT_KEYS))
-    cols = [f.name for f in features] + list(extra)
-    return (d.groupBy("unit_id")
-            .agg(F.max_by("line_id", "loaded_at").alias("line_id"),
-                 F.max_by("observed_at", "loaded_at").alias("observed_at"),
-                 F.max("loaded_at").alias("loaded_at"),
-                 *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col("loaded_at"))).alias(c) for c in cols],
-                 F.count(F.lit(1)).cast("int").alias("versions"))
-            .select("unit_id", "line_id", "observed_at", "loaded_at", *cols, "versions"))

@@ -43,9 +43,9 @@ def random_scorer(seed: int = 42) -> Scorer:
 
 
 def price_scorer() -> Scorer:
-    """A cost-only baseline: every feature's merit is 1 / price (1 when the price is 0 or
-    missing), so the cheapest missing values are bought first."""
+    """A cost-only baseline: every feature's merit is 1 / (1 + price), so the cheapest
+    missing values (free ones first) are bought first."""
     def score(stream: DataFrame, features: list[Feature]) -> DataFrame:
-        cols = [F.lit(1.0 / f.cost if f.cost > 0 else 1.0).alias(sliding.merit_col(f)) for f in features]
+        cols = [F.lit(1.0 / (1.0 + max(f.cost, 0.0))).alias(sliding.merit_col(f)) for f in features]
         return stream.select(*KEYS, *cols)
     return score

@@ -56,7 +56,7 @@ def rows_with_merits(spark: SparkSession, base_dir: str, scorer=None,
     if scorer is None:
         merits = sliding.merits_as_of(stream, observed_merits(stream, feats), feats)
     else:
-        merits = scorer(stream, feats)
+        merits = scorer(stream, feats).drop("as_of_seq")
     rows = stream.join(merits.drop("unit_id", "loaded_at"), ["line_id", "seq"])
     return rows, feats
 
@@ -201,7 +201,7 @@ def acquisitions_by_feature_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 def custom_scorer_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Offers of every incomplete row when a user's scorer replaces AED: here the cost-only
-    scorer (merit = 1 / price), plugged into the same selection and pricing."""
+    scorer (merit = 1 / (1 + price)), plugged into the same selection and pricing."""
     from ..operators.scorers import price_scorer
     rows, feats = rows_with_merits(spark, base_dir, price_scorer())
     o = selection.make_offers(rows, feats, STRATEGY, K)
