@@ -131,3 +131,18 @@ def test_stream_running_minmax_equals_batch(spark, small):
     want_df = P.running_minmax_scale_job(spark, small)
     same(rows(spark.read.parquet(out), ["unit_id", "loaded_at"]), rows(want_df, ["unit_id", "loaded_at"]),
          [c for c in want_df.columns if c not in ("unit_id", "loaded_at")])
+
+
+def test_late_file_rows_are_kept(spark, small):
+    """A file of earlier rows landing after later ones loses no row; repeats still count once."""
+    folder, files = split_files(f"{small}/purchase_requests.parquet", ["requested_at", "request_id"], 4, 5)
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    ck = tempfile.mkdtemp(prefix="stream-ck-")
+    land(folder, [files[1]])
+    S.stream_budget_gate(spark, folder, out, ck, max_files_per_trigger=1)
+    land(folder, [files[0], files[2], files[3]])
+    S.stream_budget_gate(spark, folder, out, ck, max_files_per_trigger=1)
+    got = spark.read.parquet(out)
+    distinct = spark.read.parquet(f"{small}/purchase_requests.parquet").select("request_id").distinct().count()
+    assert got.count() == distinct
+    assert got.select("request_id").distinct().count() == distinct
