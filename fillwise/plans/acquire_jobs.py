@@ -120,9 +120,10 @@ def decide_no_feedback(rows: DataFrame, feats: list[Feature], strategy: str = ST
     selection.check_strategy(strategy, k)
     offers = selection.make_offers(rows, feats, strategy, k)
     gate_in = offers.select("line_id", "seq", "unit_id", "loaded_at", F.col("has_offer").alias("is_offer"),
-                            "gain", F.col("total_cost").alias("cost"))
-    dec = budget.run_gate(gate_in, ["line_id"], "seq", budget.SimpleBudget(b), ["unit_id", "loaded_at", "line_id"])
-    d = offers.select("line_id", "seq", "candidates", "total_cost", "gain").join(dec, ["line_id", "seq"])
+                            "candidates", "total_cost", "gain", F.col("total_cost").alias("cost"))
+    # The offer columns ride through the gate, so the offers are computed once.
+    d = budget.run_gate(gate_in, ["line_id"], "seq", budget.SimpleBudget(b),
+                        ["unit_id", "loaded_at", "line_id", "candidates", "total_cost", "gain"])
     n_acq = F.when(F.col("approved"), F.size("candidates")).otherwise(F.lit(0)).cast("int")
     return d.select("unit_id", "loaded_at", "line_id", "seq", "candidates", "total_cost", "gain", "approved",
                     n_acq.alias("n_acquired"), "spent", "received")
