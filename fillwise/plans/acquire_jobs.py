@@ -145,8 +145,8 @@ def apply_acquisitions(stream: DataFrame, decisions: DataFrame, truth: DataFrame
 
 
 def acquire_no_feedback(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                        strategy: str = STRATEGY, k: int = K, b: float = B, scorer=None
-                        ) -> tuple[DataFrame, DataFrame]:
+                        strategy: str = STRATEGY, k: int = K, b: float = B, scorer=None,
+                        stream: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Decision log and enriched rows, both written below ``out_dir``.
 
     Strategy and parameters are checked before any work.
@@ -155,7 +155,7 @@ def acquire_no_feedback(spark: SparkSession, base_dir: str, out_dir: str | None
     if b < 0:
         raise ValueError("budget per row must not be negative")
     out_dir = out_dir or work_dir(spark, "acquire_no_feedback")
-    stream = staged_stream(spark, base_dir)
+    stream = stream if stream is not None else staged_stream(spark, base_dir)
     rows, feats = rows_with_merits(spark, base_dir, scorer, stream)
     decisions = decide_no_feedback(rows, feats, strategy, k, b)
     decisions.write.mode("overwrite").parquet(f"{out_dir}/decisions")
@@ -180,9 +180,9 @@ def apply_acquisitions_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def acquisitions_by_feature_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per line and feature: times offered, times bought, spend and share of missing cells bought."""
-    decisions, _ = acquire_no_feedback(spark, base_dir)
-    feats = features(spark, base_dir)
     stream = staged_stream(spark, base_dir)
+    decisions, _ = acquire_no_feedback(spark, base_dir, stream=stream)
+    feats = features(spark, base_dir)
     missing = (stream.select("line_id", F.explode(selection.missing_features(feats, stream.schema)).alias("feature"))
                .groupBy("line_id", "feature").agg(F.count(F.lit(1)).alias("_missing")))
     offered = (decisions.where(F.col("candidates").isNotNull())

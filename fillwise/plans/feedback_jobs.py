@@ -61,12 +61,12 @@ def run_feedback(stream: DataFrame, truth: DataFrame, feats: list[Feature], mode
                       name=f"acquire_{mode}", chunk_rows=chunk_rows)
 
 
-def acquire_with_feedback(spark: SparkSession, base_dir: str, mode: str, out_dir: str | None = None
-                          ) -> tuple[DataFrame, DataFrame]:
+def acquire_with_feedback(spark: SparkSession, base_dir: str, mode: str, out_dir: str | None = None,
+                          stream: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Decision log and enriched rows of a feedback run, written below ``out_dir``."""
     out_dir = out_dir or work_dir(spark, f"acquire_{mode}_feedback")
     feats = features(spark, base_dir)
-    stream = staged_stream(spark, base_dir)
+    stream = stream if stream is not None else staged_stream(spark, base_dir)
     truth = read_named(spark, base_dir, "unit_truth")
     log = run_feedback(stream, truth, feats, mode)
     log.write.mode("overwrite").parquet(f"{out_dir}/decisions")
@@ -123,9 +123,10 @@ def history(log: DataFrame, stream: DataFrame, outputs: DataFrame, feats: list[F
 def acquisition_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every tenth row of the row-feedback run per line, written as a history table."""
     out_dir = work_dir(spark, "acquisition_history")
-    log, _ = acquire_with_feedback(spark, base_dir, "row", out_dir)
+    stream = staged_stream(spark, base_dir)
+    log, _ = acquire_with_feedback(spark, base_dir, "row", out_dir, stream)
     feats = features(spark, base_dir)
-    h = history(log, staged_stream(spark, base_dir), read_named(spark, base_dir, "model_outputs"), feats)
+    h = history(log, stream, read_named(spark, base_dir, "model_outputs"), feats)
     h.write.mode("overwrite").parquet(f"{out_dir}/history")
     return spark.read.parquet(f"{out_dir}/history")
 
