@@ -27,3 +27,17 @@ def test_matches_reference_sql(spark, sf, mod, name, sql):
 def test_simple_gate_never_overspends(spark, sf):
     d = B.simple_budget_gate_job(spark, sf)
     assert d.where("spent > received").count() == 0
+
+
+@pytest.mark.xfail(strict=True, reason="known bug: with more than one chunk per key the grouped pandas call "
+                   "fails in Arrow conversion (ChunkedArray in StructArray.from_arrays)")
+def test_gates_do_not_depend_on_chunk_size(spark, data_dir):
+    from fillwise.operators import budget
+    from fillwise.sources.tables import read_named, request_stream
+    stream = request_stream(read_named(spark, f"{data_dir}/sf0.001", "purchase_requests"))
+    for gate in (budget.simple_budget_gate, budget.ipf_budget_gate):
+        a = {r["request_id"]: r for r in gate(stream, chunk_rows=37).collect()}
+        b = {r["request_id"]: r for r in gate(stream).collect()}
+        assert a.keys() == b.keys()
+        for k in a:
+            assert a[k].asDict() == b[k].asDict()

@@ -71,3 +71,16 @@ def test_probability_mask_within_bounds(spark, sf):
         expect = present * 0.25
         assert abs(chosen - expect) <= 4 * (present * 0.25 * 0.75) ** 0.5 + 1, f
     assert out.count() == n
+
+
+@pytest.mark.parametrize("seconds", [1, 60, 3600])
+def test_sequence_independent_of_bucket_width(spark, sf, seconds):
+    from pyspark.sql import Window
+
+    from fillwise.operators.sequence import with_sequence
+    from fillwise.sources.tables import distinct_loads
+    d = distinct_loads(spark.read.parquet(f"{sf}/units.parquet"))
+    got = with_sequence(d, ["line_id"], ["loaded_at", "unit_id"], "seq", seconds)
+    want = d.withColumn("seq", F.row_number().over(Window.partitionBy("line_id").orderBy("loaded_at", "unit_id")) - 1)
+    diff = got.select("unit_id", "loaded_at", "seq").exceptAll(want.select("unit_id", "loaded_at", "seq"))
+    assert diff.count() == 0 and got.count() == want.count()
