@@ -75,7 +75,9 @@ def keyed_scan(df: DataFrame, keys: list[str], order_col: str, step: Step, out_s
         return spark.createDataFrame([], out_schema)
     for c in range(int(last) + 1):
         part = inp.where(F.col("_chunk") == c).drop("_chunk")
-        out = part.groupBy(*keys).cogroup(state.groupBy(*keys)).applyInPandas(fn, full)
+        # Positions are dense, so a key without rows in this chunk is finished: its state is not needed.
+        live = state.join(part.select(*keys).distinct(), keys, "left_semi")
+        out = part.groupBy(*keys).cogroup(live.groupBy(*keys)).applyInPandas(fn, full)
         path = f"{root}/output/_chunk={c}"
         out.write.mode("overwrite").parquet(path)
         state = spark.read.schema(full).parquet(path).where(F.col(STATE_COL).isNotNull()).select(*keys, STATE_COL)

@@ -29,8 +29,6 @@ def test_simple_gate_never_overspends(spark, sf):
     assert d.where("spent > received").count() == 0
 
 
-@pytest.mark.xfail(strict=True, reason="known bug: with more than one chunk per key the grouped pandas call "
-                   "fails in Arrow conversion (ChunkedArray in StructArray.from_arrays)")
 def test_gates_do_not_depend_on_chunk_size(spark, data_dir):
     from fillwise.operators import budget
     from fillwise.sources.tables import read_named, request_stream
