@@ -207,3 +207,16 @@ def test_enriched_rows_change_only_bought_cells(spark, small):
                 else:
                     assert e[f] == r[f]
             assert e["n_acquired"] == len(e["bought"])
+
+
+def test_row_feedback_does_not_depend_on_chunk_size(spark, small):
+    from fillwise.sources.tables import read_named
+    feats = A.features(spark, small)
+    stream = A.staged_stream(spark, small)
+    truth = read_named(spark, small, "unit_truth")
+    a = {(r["unit_id"], r["loaded_at"]): r for r in FB.run_feedback(stream, truth, feats, "row", chunk_rows=97).collect()}
+    b = {(r["unit_id"], r["loaded_at"]): r for r in FB.run_feedback(stream, truth, feats, "row").collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        for c in ("candidates", "approved", "spent", "threshold"):
+            assert a[k][c] == b[k][c], (k, c)
