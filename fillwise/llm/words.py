@@ -66,28 +66,49 @@ class Words:
         return np.arange(counts.sum()) - before[text] + self.first[:-1][text], text
 
 
-def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = False) -> Words:
-    """Hash all words of ``texts``; a null text has none. ``fold_case`` lowers A-Z."""
+@dataclass
+class Spans:
+    """Bytes of several texts and where their words begin and end; text i has words ``first[i]`` to ``first[i + 1]``."""
+
+    raw: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+    first: np.ndarray
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of ``texts`` in a row, and where each text begins (one more entry than texts). Null is empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
+    if not len(texts):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
-    size = int(offsets[-1] - offsets[0])
-    if not size:
-        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    raw = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]]
-    edges = offsets - offsets[0]
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    raw = np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if offsets[-1] > offsets[0] else np.empty(0, np.uint8)
+    return raw, offsets - offsets[0]
+
+
+def word_spans(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Spans:
+    raw, edges = text_bytes(texts)
+    if not len(raw):
+        return Spans(raw, edges[:0], edges[:0], np.zeros(len(edges), np.int64))
     inside = np.ones(256, bool)
     inside[list(separators)] = False
     inside = inside[raw]
-    before, after = np.zeros(size, bool), np.zeros(size, bool)
+    before, after = np.zeros(len(raw), bool), np.zeros(len(raw), bool)
     before[1:], after[:-1] = inside[:-1], inside[1:]
-    before[edges[edges < size]] = False
+    before[edges[edges < len(raw)]] = False
     after[edges[edges > 0] - 1] = False
     begin, end = np.flatnonzero(inside & ~before), np.flatnonzero(inside & ~after) + 1
+    return Spans(raw, begin, end, np.searchsorted(begin, edges))
+
+
+def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = False) -> Words:
+    """Hash all words of ``texts``; a null text has none. ``fold_case`` lowers A-Z."""
+    spans = word_spans(texts, separators)
     letters = np.arange(256, dtype=np.uint64)
     if fold_case:
         letters[65:91] += np.uint64(32)
-    return Words(mix(range_hashes(mix(letters)[raw], begin, end)), np.searchsorted(begin, edges))
+    return Words(mix(range_hashes(mix(letters)[spans.raw], spans.begin, spans.end)), spans.first)
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
