@@ -75,42 +75,50 @@ def window_entries(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "bucket int, doc_id binary, low binary, high binary, hash binary")
 
 
-def _repeated_starts(table: pa.Table) -> pa.Table:
-    """The places in each document whose window also starts in a smaller document."""
-    def joined(rows: pa.Table, name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
-
-    def place(rows: pa.Table) -> np.ndarray:
-        return joined(rows, "high", np.int32) * np.int64(256) + joined(rows, "low", np.uint8)
-
-    settled = pc.equal(pc.binary_length(table.column("hash")), 0)
-    known, rows = table.filter(settled), table.filter(pc.invert(settled))
-    late = repeats_earlier(joined(rows, "hash", np.uint64), joined(rows, "doc_id", np.int64))
-    ids = np.concatenate([joined(known, "doc_id", np.int64), joined(rows, "doc_id", np.int64)[late]])
-    places = np.concatenate([place(known), place(rows)[late]])
-    order = np.argsort(ids, kind="stable")
-    cuts = np.append(np.flatnonzero(np.diff(ids[order], prepend=ids[order[:1]] - 1)), len(ids)).astype(np.int32)
-    return pa.table({"doc_id": ids[order[cuts[:-1]]], "starts": pa.ListArray.from_arrays(cuts, places[order].astype(np.int32))})
+def _joined(rows: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
+
+
+def _repeated_starts(parts: int):
+    """Judge the windows of one bucket; those to remove are packed by a hash of their document."""
+    def judge(table: pa.Table) -> pa.Table:
+        settled = pc.equal(pc.binary_length(table.column("hash")), 0)
+        known, rows = table.filter(settled), table.filter(pc.invert(settled))
+        late = repeats_earlier(_joined(rows, "hash", np.uint64), _joined(rows, "doc_id", np.int64))
+        ids = np.concatenate([_joined(known, "doc_id", np.int64), _joined(rows, "doc_id", np.int64)[late]])
+        places = [_joined(x, "high", np.int32) * 256 + _joined(x, "low", np.uint8) for x in (known, rows)]
+        places = np.concatenate([places[0], places[1][late]]).astype(np.int32)
+        part = (mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        cuts = np.append(np.flatnonzero(np.diff(part[order], prepend=-1)), len(order))
+        pieces = [order[a:b] for a, b in zip(cuts, cuts[1:])]
+        return pa.table({"part": part[order[cuts[:-1]]] if len(order) else part, "doc_id": pa.array([ids[x].tobytes() for x in pieces], pa.binary()),
+                         "starts": pa.array([places[x].tobytes() for x in pieces], pa.binary())})
+    return judge
+
+
+def _intervals(size: int):
+    """Merge the windows of each document into intervals (begins, ends) of words."""
+    def merge(table: pa.Table) -> pa.Table:
+        ids, starts = _joined(table, "doc_id", np.int64), _joined(table, "starts", np.int32)
+        order = np.lexsort((starts, ids))
+        ids, starts = ids[order], starts[order]
+        new_doc = np.append(True, ids[1:] != ids[:-1])
+        opens = np.flatnonzero(new_doc | np.append(True, np.diff(starts) > size))
+        ends = starts[np.append(opens[1:] - 1, len(starts) - 1)] + np.int32(size)
+        offsets = np.append(np.flatnonzero(new_doc[opens]), len(opens)).astype(np.int32)
+        return pa.table({"doc_id": ids[new_doc], "begins": pa.ListArray.from_arrays(offsets, starts[opens]),
+                         "ends": pa.ListArray.from_arrays(offsets, ends)})
+    return merge
 
 
 def removal_intervals(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, begins, ends): the maximal intervals of words that lie in a window repeated from a smaller document."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    starts = (window_entries(docs, size, total // BUCKET_BYTES + 1).groupBy("bucket")
-              .applyInArrow(_repeated_starts, "doc_id long, starts array<int>")
-              .groupBy("doc_id").agg(F.collect_list("starts").alias("starts")))
-
-    def run(batches):
-        for batch in batches:
-            out = []
-            for doc, lists in zip(batch.column("doc_id").to_pylist(), batch.column("starts")):
-                at = np.unique(lists.values.flatten().to_numpy())
-                gap = np.flatnonzero(np.diff(at) > size)
-                out.append((doc, at[np.append(0, gap + 1)], at[np.append(gap, len(at) - 1)] + size))
-            yield pa.RecordBatch.from_pylist([dict(zip(("doc_id", "begins", "ends"), x)) for x in out], pa.schema(
-                [("doc_id", pa.int64()), ("begins", pa.list_(pa.int32())), ("ends", pa.list_(pa.int32()))]))
-
-    return stage(starts.mapInArrow(run, "doc_id long, begins array<int>, ends array<int>"), "removal-intervals")
+    buckets = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 1
+    repeated = window_entries(docs, size, buckets).groupBy("bucket").applyInArrow(
+        _repeated_starts(buckets), "part int, doc_id binary, starts binary")
+    return stage(repeated.groupBy("part").applyInArrow(_intervals(size), "doc_id long, begins array<int>, ends array<int>"),
+                 "removal-intervals")
 
 
 def remove_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
