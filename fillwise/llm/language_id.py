@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from ..session import ship_package
 from .ranks import unit_hash
@@ -22,7 +23,7 @@ from .words import mix, range_hashes, slices, word_spans
 
 LONGEST = 24
 HIDDEN = 16
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 @dataclass
@@ -184,18 +185,18 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, rows_per_language:
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "_text", SLICE_BYTES):
-                p = pooled_probabilities(model.value, part.column("_text"))
+            for part in slices(batch, size=SLICE_BYTES):
+                p = pooled_probabilities(model.value, part.column("text"))
                 best = p.argmax(axis=1)
-                named = [languages[i] if ok and languages else "und" for i, ok in zip(best, part.column("_letters").to_pylist())]
-                score = np.where(np.array(named, object) == "und", 0.0, p[np.arange(len(p)), best])
-                yield pa.RecordBatch.from_arrays([part.column("_row"), pa.array(named, pa.string()), pa.array(np.clip(score, 0, 1).astype(float))], ["_row", "lang_pred", "score"])
+                known = part.column("_has_letter").to_numpy(zero_copy_only=False) & bool(languages)
+                named = [languages[i] if ok else "und" for i, ok in zip(best, known)]
+                score = np.clip(np.where(known, p[np.arange(len(p)), best], 0), 0, 1).astype(float)
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(named, pa.string()), pa.array(score)],
+                                                 [*part.schema.names[:-1], "lang_pred", "score"])
 
     kept = docs.drop("lang_pred", "score")
-    rows = kept.select(F.struct(*[F.col(c) for c in kept.columns]).alias("_row"), F.col("text").alias("_text"),
-                       F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("_letters"))
-    schema = f"_row {rows.schema['_row'].dataType.simpleString()}, lang_pred string, score double"
-    return rows.mapInArrow(run, schema).select("_row.*", "lang_pred", "score")
+    schema = StructType([*kept.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return kept.withColumn("_has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).mapInArrow(run, schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

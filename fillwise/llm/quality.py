@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from ..session import ship_package
 from .ranks import unit_hash
@@ -155,20 +156,16 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000)
     """
     ship_package(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels, sample_rows))
-    kept = docs.drop("text_score", "metadata_score", "score")
     names = ["text_score", "metadata_score", "score"]
+    kept = docs.drop(*names)
 
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "_text"):
-                view = pa.RecordBatch.from_arrays([part.column(f"_{c}") for c in ("text", *METADATA)], ["text", *METADATA])
-                scores = model.value.score([text_features(view.column("text")), metadata_features(view)])
-                yield pa.RecordBatch.from_arrays([part.column("_row"), *map(pa.array, scores.T.astype(float))], ["_row", *names])
-
-    row = F.struct(*[F.col(c) for c in kept.columns])
-    view = kept.select(row.alias("_row"), *[F.col(c).alias(f"_{c}") for c in ("text", *METADATA)])
-    schema = f"_row {view.schema['_row'].dataType.simpleString()}, text_score double, metadata_score double, score double"
-    return view.mapInArrow(run, schema).select("_row.*", *names)
+            for part in slices(batch):
+                scores = model.value.score([text_features(part.column("text")), metadata_features(part)])
+                yield pa.RecordBatch.from_arrays([*part.columns, *map(pa.array, scores.T.astype(float))], [*part.schema.names, *names])
+
+    return kept.mapInArrow(run, StructType([*kept.schema, *(StructField(n, DoubleType()) for n in names)]))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 WHITE_SPACE = bytes([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 PUNCTUATION = bytes(b for b in range(0x21, 0x7F) if not chr(b).isalnum())
 SLICE_BYTES = 2_000_000
+ROW_BYTES = 1_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
@@ -112,9 +113,12 @@ def hash_words(texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about ``size`` bytes of text each, one row at least."""
-    lengths = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(lengths, dtype=np.int64) // size
+    """Cut a batch into runs of rows with about ``size`` bytes of text each, one row at least.
+
+    Each row counts ``ROW_BYTES`` besides its text, which bounds the rows of a slice too.
+    """
+    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    part = np.cumsum(lengths + ROW_BYTES, dtype=np.int64) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(part)]
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
