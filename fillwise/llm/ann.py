@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from .ranks import unit_hash
+from .workers import prepare_workers
 
 #: Rows that the centroids are fitted on, and vectors in a list while the index has fewer than LISTS lists.
 SAMPLE_ROWS = 20_000
@@ -147,7 +147,7 @@ def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 20
 
     The index is fitted on up to ``SAMPLE_ROWS`` vectors chosen by a hash of their ids and holds all vectors.
     """
-    ship_package(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     usable = F.expr("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity')) AND exists(vector, x -> x <> 0)")
     stored, asked = (t.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
                      .where(usable).withColumnRenamed("vec_id", "id") for t in (vectors, queries))

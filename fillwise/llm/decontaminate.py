@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from .words import PUNCTUATION, WHITE_SPACE, hash_words, mix, slices
+from .workers import prepare_workers
 
 MASKS = ("111111", "11011011", "1101001101")
 #: Words compared on either side of a hit.
@@ -71,7 +71,7 @@ def leaked_passages(docs: DataFrame, benchmark: DataFrame, least_words: int = 13
     words, null texts and rows with a null key match nothing; repeated rows are reported
     once. Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text").where("item_id IS NOT NULL AND text IS NOT NULL")
     seeds = seed_hits(items, "item_id").dropDuplicates(["hash", "item_id", "around"])

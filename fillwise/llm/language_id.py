@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from ..session import ship_package
 from .ranks import unit_hash
 from .words import mix, range_hashes, slices, word_spans
+from .workers import prepare_workers
 
 LONGEST = 24
 HIDDEN = 16
@@ -179,7 +179,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, rows_per_language:
     letter, or any text when nothing was learned gives ``und`` with score 0. Other columns
     are kept; columns named lang_pred and score are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     languages, network = fit_languages(labelled.where("lang IS NOT NULL AND text IS NOT NULL"), rows_per_language)
     model = docs.sparkSession.sparkContext.broadcast(network)
 

@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from ..sinks.stage import stage
 from .components import connected_components
 from .joins import join_checked
 from .words import hash_words, mix, range_hashes, slices
+from .workers import prepare_workers
 
 RETAINED = 48
 RUN = 3
@@ -120,7 +120,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8,
     out; rows that repeat a doc_id are reported as often as they occur. Other columns
     are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
     rows = stage(sketches(docs, shingle, retained), "sketches")
     same = ["n_shingles", "sum_hash", "xor_hash"]

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from ..session import ship_package
 from .ranks import unit_hash
 from .words import hash_words, mix, slices, text_bytes
+from .workers import prepare_workers
 
 BYTE_PAIRS = 1024
 TEXT_FEATURES = BYTE_PAIRS + 1
@@ -30,6 +30,7 @@ PRIOR_PAIRS = 60
 KEPT_FROM = 0.1
 SOURCE_FEATURES = 64
 METADATA = ("source", "lang")
+METADATA_FEATURES = SOURCE_FEATURES * len(METADATA) + 3
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
@@ -50,7 +51,7 @@ def metadata_features(batch: pa.RecordBatch) -> np.ndarray:
     texts = batch.column("text")
     size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     lines = pc.fill_null(pc.count_substring(texts, "\n"), 0).to_numpy(zero_copy_only=False) + 1
-    out = np.zeros((len(texts), SOURCE_FEATURES * len(METADATA) + 3), np.float32)
+    out = np.zeros((len(texts), METADATA_FEATURES), np.float32)
     for k, name in enumerate(METADATA):
         values = batch.column(name).to_pylist()
         slot = np.array([sum(map(ord, f"{v}")) * 31 % SOURCE_FEATURES for v in values], int) + k * SOURCE_FEATURES
@@ -129,7 +130,7 @@ def _sample(rows: DataFrame, size: int) -> tuple[list[np.ndarray], np.ndarray]:
                 yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in x], pa.binary()), part.column("quality")], ["x", "quality"])
 
     got = rows.mapInArrow(run, "x binary, quality double").toPandas()
-    x = np.frombuffer(b"".join(got["x"]), np.float16).reshape(len(got), -1 if len(got) else TEXT_FEATURES).astype(np.float32)
+    x = np.frombuffer(b"".join(got["x"]), np.float16).reshape(len(got), TEXT_FEATURES + METADATA_FEATURES).astype(np.float32)
     return [x[:, :TEXT_FEATURES], x[:, TEXT_FEATURES:]], got["quality"].to_numpy(float)
 
 
@@ -154,7 +155,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = 4_000)
     Without labels all scores are 0.5, and with one class only they are near its share.
     Every row of ``docs`` is scored, repeated ones alike. Columns of the three names are replaced.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     model = docs.sparkSession.sparkContext.broadcast(fit_quality(docs, labels, sample_rows))
     names = ["text_score", "metadata_score", "score"]
     kept = docs.drop(*names)

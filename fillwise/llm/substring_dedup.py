@@ -20,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from ..sinks.stage import stage
 from .joins import join_checked
 from .words import hash_words, mix, range_hashes, slices
+from .workers import prepare_workers
 
 #: Bytes of text whose windows meet in one bucket.
 BUCKET_BYTES = 10_000_000
@@ -130,7 +130,7 @@ def remove_repeated_passages(docs: DataFrame, size: int = 50) -> DataFrame:
     words and gives an empty kept_text; rows with a null doc_id are returned whole, and
     rows that repeat a document get the same result. Other columns are ignored.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     cuts = removal_intervals(docs.where("doc_id IS NOT NULL"), size)
 

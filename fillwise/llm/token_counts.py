@@ -19,8 +19,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import ship_package
 from .words import slices
+from .workers import prepare_workers
 
 #: The pre-token split of the byte-level vocabularies.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -139,7 +139,7 @@ def token_trees(docs: DataFrame, vocabulary: str) -> DataFrame:
     ``vocabulary`` is the path of a .tiktoken file. A null text stays null and counts 0 tokens.
     Repeated rows and null doc_ids are kept; other columns are left out.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(vocabulary))
 
     def run(batches):

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 WHITE_SPACE = bytes([0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 PUNCTUATION = bytes(b for b in range(0x21, 0x7F) if not chr(b).isalnum())
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 ROW_BYTES = 1_000
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
