@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Expected rows of one piece, which one task numbers.
-PIECE_ROWS = 50_000
+PIECE_ROWS = 10_000
 
 
 def unit_hash(*columns: Column | str, seed: int = 0) -> Column:
