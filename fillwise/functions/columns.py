@@ -50,3 +50,8 @@ def compact(items: list[Column], element_type: str = "string") -> Column:
     """The non-NULL items as an array, in order, without a lambda (so it stays in generated code)."""
     empty = F.array().cast(f"array<{element_type}>")
     return F.flatten(F.array(*[F.when(c.isNotNull(), F.array(c)).otherwise(empty) for c in items]))
+
+
+def utc_day(timestamp: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int"))

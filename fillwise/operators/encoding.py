@@ -1,10 +1,10 @@
 """Indicator (one-hot) encoding with a level list from one distributed pass.
 
-Each categorical column is replaced by ``<col>_<level>`` indicator columns, in
-sorted level order, appended after the other columns; a missing value gives
-all zeros. Levels come from one ``distinct`` over the columns (their number is
-checked against ``max_levels``, since every level becomes a column), or are
-given, which streams need because they cannot look ahead.
+Each categorical column is replaced by indicator columns ``<col>_0``, ``<col>_1``, ... in sorted
+level order, appended after the other columns; a missing value gives all zeros.
+Columns are numbered because levels may differ only in case, which column names
+ignore; each column's metadata names its ``level``. Levels come from one ``distinct`` over the
+columns, or are given, which streams need because they cannot look ahead.
 """
 
 from __future__ import annotations
@@ -12,34 +12,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEVELS = 1000
 
-
-def levels_of(df: DataFrame, cols: list[str], max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+def levels_of(df: DataFrame, cols: list[str]) -> dict[str, list[str]]:
+    """The distinct values of each column in byte order; every one of them becomes a column."""
     cells = F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("v")) for c in cols]))
-    found = (df.select(cells.alias("x")).select("x.col", "x.v").where(F.col("v").isNotNull()).distinct()
-             .limit(max_levels * max(len(cols), 1) + 1).collect())
     out: dict[str, list[str]] = {c: [] for c in cols}
-    for r in found:
+    for r in df.select(cells.alias("x")).select("x.col", "x.v").where(F.col("v").isNotNull()).distinct().collect():
         out[r["col"]].append(r["v"])
-    for c, v in out.items():
-        if len(v) > max_levels:
-            raise ValueError(f"{c} has more than {max_levels} levels")
-        v.sort(key=lambda s: s.encode("utf-8"))
-    return out
+    return {c: sorted(v, key=lambda s: s.encode("utf-8")) for c, v in out.items()}
 
 
 def one_hot(df: DataFrame, cols: list[str], levels: dict[str, list[str]] | None = None, drop_first: bool = False,
             dtype: str = "tinyint") -> DataFrame:
     """Replace each of ``cols`` by indicator columns over its levels."""
     levels = levels if levels is not None else levels_of(df, cols)
-    keep = [F.col(c) for c in df.columns if c not in cols]
-    dummies = []
-    for c in cols:
-        lv = levels.get(c, [])
-        if drop_first:
-            lv = lv[1:]
-        for v in lv:
-            dummies.append(F.coalesce(F.col(c).cast("string") == F.lit(v), F.lit(False)).cast(dtype)
-                           .alias(f"{c}_{v}"))
-    return df.select(*keep, *dummies)
+    indicators = [F.coalesce(F.col(c).cast("string") == F.lit(v), F.lit(False)).cast(dtype).alias(f"{c}_{i}", metadata={"level": v})
+                  for c in cols for i, v in enumerate(levels.get(c, [])) if i or not drop_first]
+    return df.select(*[F.col(c) for c in df.columns if c not in cols], *indicators)

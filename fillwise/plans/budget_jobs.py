@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import utc_day
 from ..operators import budget
 from ..sinks.stage import stage
 from ..sources.tables import read_named, request_stream
@@ -71,7 +72,7 @@ def budget_ledger_daily_job(spark: SparkSession, base_dir: str) -> DataFrame:
     stream = requests(spark, base_dir, staged=True)
     dec = budget.simple_budget_gate(stream, B)
     d = stream.select("request_id", "requested_at", "is_offer", "cost").join(dec, "request_id")
-    return (d.groupBy("account_id", F.to_date("requested_at").alias("req_day"))
+    return (d.groupBy("account_id", utc_day("requested_at").alias("req_day"))
             .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if("is_offer").alias("offers"),
                  F.count_if("approved").alias("approved"),
                  F.coalesce(F.sum(F.when(F.col("approved"), F.col("cost"))), F.lit(0.0)).alias("spent_day"),

@@ -107,13 +107,14 @@ def history(log: DataFrame, stream: DataFrame, outputs: DataFrame, feats: list[F
                running_metrics_step(["unit_id", "line_id", "first_seq"]),
                T.StructType(list(RUNNING_SCHEMA.fields) + [T.StructField("first_seq", T.LongType())]),
                name="history_metrics")
-    marks = run.select("line_id", F.col("first_seq").alias("pos"),
+    marks = run.select("line_id", (2 * F.col("first_seq")).alias("pos"),  # before the step of the same row
+                      
                        F.struct("first_seq", "unit_id", "accuracy", "kappa").alias("_m"))
-    steps = samples.select("line_id", F.col("step").alias("pos"), F.lit(None).cast(marks.schema["_m"].dataType)
+    steps = samples.select("line_id", (2 * F.col("step") + 1).alias("pos"), F.lit(None).cast(marks.schema["_m"].dataType)
                            .alias("_m"))
     both = marks.unionByName(steps)
     asof = running(both, ["line_id"], "pos", [("_last", "max", F.col("_m"))], inclusive=True)
-    at = asof.where(F.col("_m").isNull()).select("line_id", F.col("pos").alias("step"), "_last")
+    at = asof.where(F.col("_m").isNull()).select("line_id", F.expr("pos DIV 2").alias("step"), "_last")
     return (samples.join(at, ["line_id", "step"])
             .select("line_id", "step", "budget_spent", "budget_received", "features_acquired", "merits",
                     F.coalesce(F.col("_last.accuracy"), F.lit(0.0)).alias("accuracy"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.columns import utc_day
 from ..operators import metrics
 from ..sources.tables import read_named, scored_stream
 
@@ -22,7 +23,7 @@ def final_kappa_by_line_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def windowed_accuracy_kappa_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy and kappa per line and UTC day of scoring."""
-    d = read_named(spark, base_dir, "model_outputs").withColumn("score_day", F.to_date("scored_at"))
+    d = read_named(spark, base_dir, "model_outputs").withColumn("score_day", utc_day("scored_at"))
     return metrics.grouped_metrics(d, ["line_id", "score_day"])
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..catalog import COST_STRATEGIES, Feature, feature_catalog, feature_costs, features_from_catalog
+from ..functions.columns import utc_day
 from ..operators import scoring
 from ..sources import schemas
 from ..sources.tables import read_named, table_path
@@ -79,7 +80,7 @@ def approx_feature_merits_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def block_feature_merits_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merits per line and UTC day of measurement, to follow drift of class separation."""
     units, _, feats = _inputs(spark, base_dir)
-    df = scoring.clean_labelled(units).withColumn("obs_day", F.to_date("observed_at"))
+    df = scoring.clean_labelled(units).withColumn("obs_day", utc_day("observed_at"))
     m = scoring.feature_merits(df, feats, ["line_id", "obs_day"])
     return m.select("line_id", "obs_day", "feature", "aed", "merit")
 
@@ -87,7 +88,7 @@ def block_feature_merits_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def merit_drift_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The top feature by merit per Monday-starting week over all lines, and when it changes."""
     units, _, feats = _inputs(spark, base_dir)
-    df = scoring.clean_labelled(units).withColumn("week_start", F.date_trunc("week", "observed_at").cast("date"))
+    df = scoring.clean_labelled(units).withColumn("week_start", F.date_trunc("week", utc_day("observed_at")).cast("date"))
     m = scoring.feature_merits(df, feats, ["week_start"])
     top = (_ranked(m, ["week_start"]).where(F.col("merit_rank") == 1)
            .select("week_start", F.col("feature").alias("top_feature"), F.col("merit").alias("top_merit")))

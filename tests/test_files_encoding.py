@@ -24,14 +24,17 @@ def test_records_to_table_absent_keys_and_label_name(spark):
     assert out[1]["a"] is None and out[1]["b"] == 2.0 and out[1]["y"] is False
 
 
-def test_one_hot_against_brute_force(spark):
-    rows = [(1, "steel"), (2, "Steel "), (3, None), (4, "steel"), (5, "zinc")]
+def test_one_hot_against_brute_force(spark, tmp_path):
+    rows = [(1, "steel"), (2, "Steel "), (3, None), (4, "steel"), (5, "zinc"), (6, "Steel")]
     df = spark.createDataFrame(rows, "id long, m string")
     lv = levels_of(df, ["m"])
     assert lv["m"] == sorted({r[1] for r in rows if r[1]}, key=lambda s: s.encode())
-    out = {r["id"]: r.asDict() for r in one_hot(df, ["m"]).collect()}
+    one_hot(df, ["m"]).write.parquet(str(tmp_path / "encoded"))
+    encoded = spark.read.parquet(str(tmp_path / "encoded"))
+    assert [encoded.schema[f"m_{i}"].metadata["level"] for i in range(len(lv["m"]))] == lv["m"]
+    out = {r["id"]: r.asDict() for r in encoded.collect()}
     for i, v in rows:
-        for level in lv["m"]:
-            assert out[i][f"m_{level}"] == (1 if v == level else 0)
+        for n, level in enumerate(lv["m"]):
+            assert out[i][f"m_{n}"] == (1 if v == level else 0)
     dropped = one_hot(df, ["m"], drop_first=True)
-    assert f"m_{lv['m'][0]}" not in dropped.columns and len(dropped.columns) == len(lv["m"])
+    assert "m_0" not in dropped.columns and len(dropped.columns) == len(lv["m"])
