@@ -123,3 +123,4 @@ def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES)
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
