@@ -10,9 +10,12 @@ retained always share one.
 
 Work stays linear in the size of a group of copies: documents with equal sets are
 one class; every list first links its members to its smallest and its largest
-document only; and only lists whose members are still in different components are
-compared across those components. The union of two sketches estimates the
-similarity and drops clear misses, and full shingle sets confirm every link.
+document only. Members of lists that still hold several components are compared across
+those components by their rarest shingles: two linked sets, sorted from rare to frequent,
+share a shingle so early that most of both can still follow. Copies that were changed too
+much start with shingles of their own, so they meet hardly anyone. The union of two
+sketches estimates the similarity and drops clear misses, and full shingle sets confirm
+every link.
 """
 
 from __future__ import annotations
@@ -32,8 +35,8 @@ RETAINED = 48
 RUN = 3
 #: How far the estimate from two sketches may lie below the wanted similarity (over four standard deviations).
 MARGIN = 0.25
-#: Bits by which the 64-bit digests of two linked sets may differ (over five standard deviations).
-DIGEST_BITS = 22
+#: Counters that tell rare shingles from frequent ones. Shingles may share one: any order that all sets follow is right.
+COUNTERS = 1 << 17
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> list[np.ndarray]:
@@ -56,15 +59,8 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, np.concatenate([*arrays, np.empty(0, np.uint64)]).view(np.int64))
 
 
-def _digest(values: np.ndarray) -> int:
-    """One bit of the smallest hash in each of 64 ranges; similar sets have similar digests."""
-    ranges = values >> np.uint64(58)
-    first = np.flatnonzero(np.diff(ranges, prepend=np.uint64(64)))
-    return int(np.bitwise_or.reduce(((values[first] >> np.uint64(9)) & np.uint64(1)) << ranges[first], initial=np.uint64(0)).view(np.int64))
-
-
 def sketches(docs: DataFrame, shingle: int, retained: int) -> DataFrame:
-    """doc_id, n_shingles, two hashes of the whole set, its digest and the smallest hashes."""
+    """doc_id, n_shingles, two hashes of the whole set and the smallest hashes."""
     def run(batches):
         for batch in batches:
             for part in slices(batch):
@@ -73,11 +69,11 @@ def sketches(docs: DataFrame, shingle: int, retained: int) -> DataFrame:
                     part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([int(np.add.reduce(mix(s)).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
                     pa.array([int(np.bitwise_xor.reduce(s).view(np.int64)) if len(s) else 0 for s in sets], pa.int64()),
-                    pa.array([_digest(s) for s in sets], pa.int64()), _lists([s[:retained] for s in sets]),
-                ], ["doc_id", "n_shingles", "sum_hash", "xor_hash", "digest", "sketch"])
+                    _lists([s[:retained] for s in sets]),
+                ], ["doc_id", "n_shingles", "sum_hash", "xor_hash", "sketch"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, sum_hash long, xor_hash long, digest long, sketch array<long>")
+        run, "doc_id long, n_shingles long, sum_hash long, xor_hash long, sketch array<long>")
 
 
 def full_sets(docs: DataFrame, shingle: int) -> DataFrame:
@@ -90,6 +86,58 @@ def full_sets(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
 
 
+def shingle_counts(docs: DataFrame, shingle: int) -> np.ndarray:
+    """How many shingles of all ``docs`` fall on each of ``COUNTERS`` counters."""
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch):
+                found = np.concatenate([np.empty(0, np.uint64), *shingle_sets(part.column("text"), shingle)])
+                counter, n = np.unique(found % np.uint64(COUNTERS), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(counter.astype(np.int32)), pa.array(n.astype(np.int64))], ["counter", "n"])
+
+    sums = docs.select("text").mapInArrow(run, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[sums.column("counter").to_numpy()] = sums.column("n").to_numpy()
+    return counts
+
+
+def rarest_shingles(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The rarest shingles of each row of ``docs`` (doc_id, component_id, text): every linked set shares one of them.
+
+    ``size`` is the size of the set, and ``rest`` how much of it is at least as frequent as this shingle.
+    """
+    counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, shingle))
+
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch):
+                sets = shingle_sets(part.column("text"), shingle)
+                size = np.array([len(s) for s in sets])
+                taken = np.where(size > 0, size - -(-size * percent // 100) + 1, 0)
+                first = [s[np.lexsort((s, counts.value[s % np.uint64(COUNTERS)]))[:n]] for s, n in zip(sets, taken)]
+                row = np.repeat(np.arange(len(sets)), taken)
+                place = np.concatenate([np.empty(0, np.int64), *[np.arange(n) for n in taken]])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(np.concatenate([np.empty(0, np.uint64), *first]).view(np.int64)), part.column("doc_id").take(pa.array(row)),
+                    part.column("component_id").take(pa.array(row)), pa.array(size[row]), pa.array(size[row] - place)],
+                    ["shingle", "doc_id", "component_id", "size", "rest"])
+
+    return docs.select("doc_id", "component_id", "text").mapInArrow(run, "shingle long, doc_id long, component_id long, size long, rest long")
+
+
+def pairs_across(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Pairs (u, v) of ``docs`` (doc_id, component_id, text) in different components that can reach ``percent``."""
+    rare = stage(rarest_shingles(docs, shingle, percent), "rare-shingles")
+    mixed = rare.groupBy("shingle").agg(F.min("component_id").alias("main"), F.max("component_id").alias("h")).where("main < h")
+    rare = stage(rare.join(mixed.drop("h"), "shingle"), "mixed-shingles")
+    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component_id", "size", "rest")])
+    # The component that holds most copies is usually the one with the smallest document; its members are not compared with each other.
+    return (rare.where("component_id <> main").join(other, "shingle").where(
+        (F.col("component_id") != F.col("other_component_id"))
+        & ((100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("size") + F.col("other_size"))))
+        .select(F.least("doc_id", "other_doc_id").alias("u"), F.greatest("doc_id", "other_doc_id").alias("v")).distinct())
+
+
 def _with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
     one = rows.select(F.col("doc_id").alias("u"), F.col(column).alias("a"))
     other = rows.select(F.col("doc_id").alias("v"), F.col(column).alias("b"))
@@ -126,7 +174,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8,
     same = ["n_shingles", "sum_hash", "xor_hash"]
     first = rows.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first_id"))
     leader = stage(rows.where("n_shingles > 0").join(first, same)
-                   .select("doc_id", "first_id", "n_shingles", "digest", F.when(F.col("doc_id") == F.col("first_id"), F.col("sketch")).alias("sketch")), "classes")
+                   .select("doc_id", "first_id", "n_shingles", F.when(F.col("doc_id") == F.col("first_id"), F.col("sketch")).alias("sketch")), "classes")
     classes = leader.where("doc_id = first_id").dropDuplicates(["doc_id"])
 
     def runs(size: int) -> str:
@@ -146,15 +194,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, similarity: float = 0.8,
                 .withColumn("component_id", F.coalesce("component_id", "doc_id")))
     open_lists = (labelled.groupBy("run").agg(F.min("component_id").alias("l"), F.max("component_id").alias("h"))
                   .where("l < h").select("run"))
-    still = stage(labelled.join(open_lists, "run").join(classes.select("doc_id", "n_shingles", "digest"), "doc_id"), "open-lists")
-    other = still.select("run", F.col("doc_id").alias("v"), F.col("component_id").alias("c"),
-                         F.col("n_shingles").alias("n"), F.col("digest").alias("d"))
-    across = (still.join(other, "run").where(
-        (F.col("component_id") < F.col("c"))
-        & (F.least("n", "n_shingles") >= similarity * F.greatest("n", "n_shingles"))
-        & (F.bit_count(F.col("d").bitwiseXOR(F.col("digest"))) <= DIGEST_BITS))
-        .select(F.least("doc_id", "v").alias("u"), F.greatest("doc_id", "v").alias("v")).distinct()
-        .join(to_ends, ["u", "v"], "left_anti"))
+    still = stage(labelled.join(open_lists, "run").select("doc_id", "component_id").distinct(), "open-documents")
+    across = (pairs_across(join_checked(docs, still, "doc_id", "inner"), shingle, round(similarity * 100))
+              .join(to_ends, ["u", "v"], "left_anti"))
     more = confirmed_links(docs, classes, across, shingle, similarity, retained)
     final = connected_components(links.union(more)).toDF("first_id", "component_id")
 

@@ -16,13 +16,12 @@ def groups(texts: dict[int, str | None], shingle: int) -> dict[int, int]:
     for i, text in texts.items():
         w = [x.lower() if x.isascii() else x for x in words_of(text)]
         sets[i] = {tuple(w[k:k + shingle]) for k in range(len(w) - shingle + 1)} or ({tuple(w)} if w else set())
+    links = [(i, j) for i in texts for j in texts if i < j and sets[i] & sets[j]
+             and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
     root = {i: i for i in texts}
     for _ in texts:
-        for i in texts:
-            for j in texts:
-                both = len(sets[i] & sets[j])
-                if both and 100 * both >= 80 * len(sets[i] | sets[j]):
-                    root[i] = root[j] = min(root[i], root[j])
+        for i, j in links:
+            root[i] = root[j] = min(root[i], root[j])
     return root
 
 
