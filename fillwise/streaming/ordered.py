@@ -1,17 +1,15 @@
 """Ordered, keyed, stateful processing of a stream with the keyed-scan step functions.
 
-Per key, every micro-batch's rows are sorted by the order columns and repeats
-are dropped: rows repeated within the batch, and rows whose position is among
-the last ``RECENT`` positions already processed. Positions continue from the
-state, and the step runs with the JSON state it left last time. State lives in
-Spark's state store and is saved with the checkpoint, so a restart resumes
-exactly where the last committed batch ended.
+Each row is taken once: the key and order columns of every row are kept in Spark's
+state store, so a repeat is dropped however late it comes. Per key, a micro-batch's
+rows are sorted by the order columns, positions continue from the state, and the
+step runs with the JSON state it left last time. All state is saved with the
+checkpoint, so a restart resumes exactly where the last committed batch ended.
 
 Within a micro-batch any order is fine. When each key's files arrive in order
 (as from a log-shipped table), the result equals the batch job. A row that
-arrives after later rows of its key were processed, and that is not a recent
-repeat, is not dropped: it is processed on arrival, before the batch's new rows,
-with the next positions.
+arrives after later rows of its key were processed is not dropped: it is
+processed on arrival, before the batch's later rows, with the next positions.
 """
 
 from __future__ import annotations
@@ -28,18 +26,6 @@ from ..operators.keyed_scan import Step
 from ..session import ship_package
 
 STATE_SCHEMA = T.StructType([T.StructField("json", T.StringType())])
-RECENT = 1000
-
-
-def _order_values(pdf: pd.DataFrame, cols: list[str]) -> list[tuple]:
-    parts = []
-    for c in cols:
-        s = pdf[c]
-        if pd.api.types.is_datetime64_any_dtype(s):
-            parts.append(s.astype("int64").tolist())
-        else:
-            parts.append(s.tolist())
-    return list(zip(*parts))
 
 
 def apply_ordered_step(stream: DataFrame, keys: list[str], order_cols: list[str], step: Step,
@@ -50,28 +36,13 @@ def apply_ordered_step(stream: DataFrame, keys: list[str], order_cols: list[str]
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(pdfs), ignore_index=True)
-        st = json.loads(state.get[0]) if state.exists else {"next": 0, "last": None, "inner": None, "recent": []}
-        pdf = pdf.sort_values(order_cols, kind="stable").drop_duplicates(order_cols).reset_index(drop=True)
-        order = _order_values(pdf, order_cols)
-        if st["last"] is not None:
-            last = tuple(st["last"])
-            seen = {tuple(r) for r in st.get("recent", [])}
-            late = [i for i, o in enumerate(order) if o <= last and o not in seen]
-            new = [i for i, o in enumerate(order) if o > last]
-            take = late + new
-            pdf = pdf.iloc[take].reset_index(drop=True)
-            order = [order[i] for i in take]
-            newest = order[-1] if new else last
-        else:
-            newest = order[-1] if order else None
-        if pdf.empty:
-            return
+        pdf = pdf.sort_values(order_cols, kind="stable").reset_index(drop=True)
+        st = json.loads(state.get[0]) if state.exists else {"next": 0, "inner": None}
         pdf[seq_col] = range(st["next"], st["next"] + len(pdf))
         out, inner = step(key, pdf, st["inner"])
-        recent = (st.get("recent", []) + [list(o) for o in order])[-RECENT:]
-        st = {"next": st["next"] + len(pdf), "last": list(newest), "inner": inner, "recent": recent}
-        state.update((json.dumps(st),))
+        state.update((json.dumps({"next": st["next"] + len(pdf), "inner": inner}),))
         yield out[out_names]
 
-    return stream.groupBy(*keys).applyInPandasWithState(fn, out_schema, STATE_SCHEMA, "append",
-                                                        GroupStateTimeout.NoTimeout)
+    once = stream.dropDuplicates([*keys, *order_cols])
+    return once.groupBy(*keys).applyInPandasWithState(fn, out_schema, STATE_SCHEMA, "append",
+                                                      GroupStateTimeout.NoTimeout)

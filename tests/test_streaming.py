@@ -146,3 +146,13 @@ def test_late_file_rows_are_kept(spark, small):
     distinct = spark.read.parquet(f"{small}/purchase_requests.parquet").select("request_id").distinct().count()
     assert got.count() == distinct
     assert got.select("request_id").distinct().count() == distinct
+
+
+def test_repeats_far_behind_count_once(spark, sf):
+    """Requests delivered again thousands of rows later are not decided twice."""
+    folder, files = split_files(f"{sf}/purchase_requests.parquet", ["requested_at", "request_id"], 3, 50)
+    out = run_in_two_goes(spark, lambda f, o, c: S.stream_budget_gate(spark, f, o, c, max_files_per_trigger=1),
+                          folder, files)
+    got, want = spark.read.parquet(out), B.simple_budget_gate_job(spark, sf)
+    assert got.count() == want.count()
+    same(rows(got, ["request_id"]), rows(want, ["request_id"]), ["account_id", "t", "approved", "spent", "received"])
