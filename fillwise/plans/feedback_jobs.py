@@ -16,9 +16,10 @@ from ..operators import prep
 from ..operators.budget import IPFBudget, SimpleBudget
 from ..operators.feedback import FeedbackAcquirer
 from ..operators.keyed_scan import DEFAULT_CHUNK_ROWS, keyed_scan
-from ..operators.metrics import RUNNING_SCHEMA, running_metrics_step
+from ..operators.metrics import running_metrics
 from ..operators.sequence import running, with_sequence
 from ..operators.selection import check_strategy
+from ..sinks.stage import stage
 from ..sources.tables import read_named
 from ..session import work_dir
 from .acquire_jobs import apply_acquisitions, features, staged_stream
@@ -103,12 +104,8 @@ def history(log: DataFrame, stream: DataFrame, outputs: DataFrame, feats: list[F
                        full.alias("merits")))
     first = stream.groupBy("line_id", "unit_id").agg(F.min("seq").alias("first_seq"))
     scored = with_sequence(outputs.join(first, ["line_id", "unit_id"]), ["line_id"], ["first_seq", "unit_id"], "_o")
-    run = keyed_scan(scored.select("line_id", "_o", "unit_id", "first_seq", "actual", "predicted"), ["line_id"], "_o",
-               running_metrics_step(["unit_id", "line_id", "first_seq"]),
-               T.StructType(list(RUNNING_SCHEMA.fields) + [T.StructField("first_seq", T.LongType())]),
-               name="history_metrics")
+    run = stage(running_metrics(scored, seq_col="_o", ids=("unit_id", "first_seq")), "history_metrics")
     marks = run.select("line_id", (2 * F.col("first_seq")).alias("pos"),  # before the step of the same row
-                      
                        F.struct("first_seq", "unit_id", "accuracy", "kappa").alias("_m"))
     steps = samples.select("line_id", (2 * F.col("step") + 1).alias("pos"), F.lit(None).cast(marks.schema["_m"].dataType)
                            .alias("_m"))

@@ -12,7 +12,7 @@ from ..sources.tables import read_named, scored_stream
 
 def running_accuracy_kappa_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Running accuracy and kappa along each line in scoring order."""
-    return metrics.running_metrics(scored_stream(read_named(spark, base_dir, "model_outputs")))
+    return metrics.running_metrics(scored_stream(read_named(spark, base_dir, "model_outputs"))).drop("seq")
 
 
 def final_kappa_by_line_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,17 +2,19 @@
 only on the blocks before it.
 
 Rows are ordered by (observed_at, unit_id) and cut into ``n_blocks`` blocks of
-consecutive positions. The feature rules use no statistics of later rows:
-missing numbers and booleans become a constant sentinel, and each categorical
-value becomes indicator columns by a fixed hash of its text, so changing later
-rows can never change an earlier prediction. Block 0 gets no prediction.
+consecutive positions. Nothing a model sees comes from later rows: missing numbers
+and booleans become a constant sentinel, and categories become indicators over the
+levels of the earlier blocks, with one more for missing and new values. Training
+rows are laid out by their own ids, because the trees sample candidate splits by
+partition. Changing later rows therefore never changes an earlier prediction.
+Block 0 gets no prediction.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
+from pyspark.ml.feature import IndexToString, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,27 +25,30 @@ from ..sinks.stage import stage
 from ..sources.tables import LABEL, read_named
 
 MISSING = -1.0
-HASH_BUCKETS = 16
-
-
-def model_columns(df: DataFrame, features: list[Feature], buckets: int = HASH_BUCKETS) -> tuple[DataFrame, list[str]]:
-    """Numeric model inputs: numbers and booleans with a sentinel for gaps, hashed indicators
-    for categories (NaN counts as missing)."""
-    d = nan_to_null(df)
-    cols = []
-    exprs = []
-    for f in features:
-        if f.kind == "categorical":
-            b = F.pmod(F.xxhash64(F.col(f.name)), F.lit(buckets))
-            for i in range(buckets):
-                name = f"_x_{f.name}_{i}"
-                exprs.append(F.when(F.col(f.name).isNotNull() & (b == i), 1.0).otherwise(0.0).alias(name))
-                cols.append(name)
-        else:
-            name = f"_x_{f.name}"
-            exprs.append(F.coalesce(F.col(f.name).cast("double"), F.lit(MISSING)).alias(name))
-            cols.append(name)
-    return d.select("*", *exprs), cols
+#: Training rows of one partition.
+PARTITION_ROWS = 50_000
+
+
+def model_columns(df: DataFrame, features: list[Feature]) -> tuple[DataFrame, list[str], list[str]]:
+    """Add model inputs, and return the names of the numeric and of the categorical ones.
+
+    Numbers and booleans get a sentinel for gaps; NaN counts as missing.
+    """
+    numbers = [f.name for f in features if f.kind != "categorical"]
+    categories = [f.name for f in features if f.kind == "categorical"]
+    inputs = [F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(f"_x_{c}") for c in numbers]
+    inputs += [F.col(c).alias(f"_x_{c}") for c in categories]
+    return nan_to_null(df).select("*", *inputs), [f"_x_{c}" for c in numbers], [f"_x_{c}" for c in categories]
+
+
+def input_stages(numbers: list[str], categories: list[str]) -> list:
+    """Pipeline stages that put all model inputs in the vector ``_v``."""
+    if not categories:
+        return [VectorAssembler(inputCols=numbers, outputCol="_v")]
+    levels, indicators = [f"{c}_level" for c in categories], [f"{c}_indicators" for c in categories]
+    return [StringIndexer(inputCols=categories, outputCols=levels, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            OneHotEncoder(inputCols=levels, outputCols=indicators, dropLast=False),
+            VectorAssembler(inputCols=[*numbers, *indicators], outputCol="_v")]
 
 
 def default_estimator():
@@ -56,25 +61,24 @@ def prequential_predict(truth: DataFrame, features: list[Feature], n_blocks: int
     ordered = with_sequence(truth, [], ["observed_at", "unit_id"], "_pos")
     n = ordered.count()
     ordered = ordered.withColumn("block", F.floor(F.lit(n_blocks) * F.col("_pos") / F.lit(max(n, 1))).cast("long"))
-    data, cols = model_columns(ordered, features)
-    data = stage(data.select("unit_id", "block", label, *cols), "prequential_input", partition_by=["block"])
+    data, numbers, categories = model_columns(ordered, features)
+    data = stage(data.select("unit_id", "block", label, *numbers, *categories), "prequential_input", partition_by=["block"])
     data = data.withColumn("block", F.col("block").cast("long"))
     est = estimator or default_estimator()
-    parts = [data.where(F.col("block") == 0).select("unit_id", "block", F.col(label).alias("actual"),
-                                                     F.lit(None).cast("string").alias("predicted"))]
+    out = data.where(F.col("block") == 0).select("unit_id", "block", F.col(label).alias("actual"),
+                                                 F.lit(None).cast("string").alias("predicted"))
     for k in range(1, n_blocks):
-        train = data.where(F.col("block") < k)
-        test = data.where(F.col("block") == k)
-        indexer = StringIndexer(inputCol=label, outputCol="_y", handleInvalid="skip").fit(train)
-        pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="_v"),
+        partitions = n * k // n_blocks // PARTITION_ROWS + 1
+        train = (data.where(F.col("block") < k).repartition(partitions, "unit_id").sortWithinPartitions("unit_id")
+                 .persist())
+        indexer = StringIndexer(inputCol=label, outputCol="_y", handleInvalid="skip", stringOrderType="alphabetAsc").fit(train)
+        pipe = Pipeline(stages=[*input_stages(numbers, categories),
                                 est.copy().setFeaturesCol("_v").setLabelCol("_y").setPredictionCol("_p")])
         model = pipe.fit(indexer.transform(train))
+        train.unpersist()
         back = IndexToString(inputCol="_p", outputCol="predicted", labels=indexer.labelsArray[0])
-        pred = back.transform(model.transform(test))
-        parts.append(pred.select("unit_id", "block", F.col(label).alias("actual"), "predicted"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        pred = back.transform(model.transform(data.where(F.col("block") == k)))
+        out = out.unionByName(pred.select("unit_id", "block", F.col(label).alias("actual"), "predicted"))
     return out
 
 
