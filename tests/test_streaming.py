@@ -118,8 +118,10 @@ def test_acquire_stream_equals_batch(spark, small):
     out = run_in_two_goes(spark, lambda f, o, c: S.stream_acquire(spark, f, truth, feats, o, c,
                                                                   max_files_per_trigger=1), folder, files)
     got = rows(spark.read.parquet(out), ["unit_id", "loaded_at"])
-    want = rows(FB.acquire_row_feedback_job(spark, small), ["unit_id", "loaded_at"])
-    same(got, want, ["seq", "candidates", "approved", "n_acquired", "spent", "received", "threshold"])
+    log, enriched = FB.acquire_with_feedback(spark, small, "row")
+    same(got, rows(log, ["unit_id", "loaded_at"]),
+         ["seq", "candidates", "approved", "n_acquired", "spent", "received", "threshold"])
+    same(got, rows(enriched, ["unit_id", "loaded_at"]), ["defect_class", *[f.name for f in feats]])
 
 
 def test_stream_running_minmax_equals_batch(spark, small):
