@@ -14,11 +14,10 @@ from pyspark.sql import types as T
 from ..catalog import Feature
 from ..operators import prep
 from ..operators.budget import IPFBudget, SimpleBudget
-from ..operators.feedback import FeedbackAcquirer
+from ..operators.feedback import FeedbackAcquirer, WindowScorer
 from ..operators.keyed_scan import DEFAULT_CHUNK_ROWS, keyed_scan
 from ..operators.metrics import running_metrics
 from ..operators.sequence import running, with_sequence
-from ..operators.selection import check_strategy
 from ..sinks.stage import stage
 from ..sources.tables import read_named
 from ..session import work_dir
@@ -51,13 +50,14 @@ def scan_input(stream: DataFrame, truth: DataFrame, feats: list[Feature]) -> Dat
 
 def run_feedback(stream: DataFrame, truth: DataFrame, feats: list[Feature], mode: str, k: int = K,
                  b: float = B, window: int = WINDOW, penalty: float = PENALTY, block_rows: int = BLOCK_ROWS,
-                 chunk_rows: int = DEFAULT_CHUNK_ROWS, strategy: str = "k-best") -> DataFrame:
-    """Decision log of a feedback run (with the merits in force as JSON)."""
-    check_strategy(strategy, k)
-    if strategy != "k-best":
-        raise ValueError("feedback runs choose candidates by k-best")
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS, strategy: str = "k-best", scorer: str | WindowScorer = "aed") -> DataFrame:
+    """Decision log of a feedback run (with the merits in force as JSON).
+
+    Any selection strategy can be used, and a function of the scoring window in place of AED.
+    """
     policy = IPFBudget(b, window, penalty) if mode == "row" else SimpleBudget(b)
-    step = FeedbackAcquirer(feats, policy, mode=mode, k=k, window=window, block_rows=block_rows)
+    step = FeedbackAcquirer(feats, policy, mode=mode, k=k, window=window, block_rows=block_rows, strategy=strategy,
+                            scorer=scorer)
     return keyed_scan(scan_input(stream, truth, feats), ["line_id"], "seq", step, FEEDBACK_SCHEMA,
                       name=f"acquire_{mode}", chunk_rows=chunk_rows)
 
