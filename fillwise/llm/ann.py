@@ -1,24 +1,27 @@
-"""Approximate nearest neighbours by inner product, over balanced posting lists.
+"""Exact nearest neighbours by inner product, over lists of nearby vectors.
 
-Centroids come from balanced cuts of a sample. Every vector is stored in the list of its
-nearest centroid, and in those of other centroids that are nearly as near. A query
-walks a graph of centroids in memory, reads only lists whose distance is within
-a ratio of the nearest one, and compares its vector with all of theirs exactly.
+Centroids come from balanced cuts of a sample, and every vector is stored in the list of its
+nearest centroid. A query first reads the few lists that look best. The k-th best score found
+there is a floor: no vector of a list can score more than the query's product with the centroid
+plus the length of the query times the list's radius, so lists that stay below the floor are left
+out and all others are read. The result is that of comparing all pairs, whatever the data;
+how many lists are left out depends on how well the vectors form groups.
 
-One more coordinate makes all stored vectors equally long, so the nearest ones by
-distance are those with the largest inner product. Lists are joined with queries in Spark
-in blocks of bounded size, so a list full of equal vectors is shared among tasks.
+Queries go to the stored vectors in passes of bounded size, and vectors are dealt by list and a hash
+of their id, so a list full of equal vectors is shared among tasks.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..sinks.stage import stage
 from .ranks import unit_hash
 from .workers import prepare_workers
 
@@ -26,44 +29,13 @@ from .workers import prepare_workers
 SAMPLE_ROWS = 20_000
 LIST_ROWS = 200
 LISTS = 2_000
-BLOCK_ROWS = 1_000
-#: Lists that may hold a vector, and those a query may read.
-COPIES, PROBES = 4, 64
-#: How much farther than the nearest centroid another may be, for storing and for searching.
-STORE_RATIO, READ_RATIO = 1.05, 1.25
-
-
-@dataclass
-class CentroidGraph:
-    """Centroids and, for each, its nearest others and a few distant ones to travel by."""
-
-    centroids: np.ndarray
-    edges: np.ndarray
-    longest: float
-
-    def nearest(self, points: np.ndarray, count: int, ratio: float) -> list[np.ndarray]:
-        """For each point, up to ``count`` centroids within ``ratio`` times the distance of the nearest found."""
-        rows = np.arange(len(points))
-        norms = (self.centroids**2).sum(axis=1)
-        own = (points**2).sum(axis=1)[:, None]
-
-        def distance(ids: np.ndarray) -> np.ndarray:
-            return np.maximum(own + norms[ids] - 2 * np.einsum("nd,nkd->nk", points, self.centroids[ids]), 0)
-
-        found = np.tile(np.unique(np.linspace(0, len(self.centroids) - 1, 16).astype(int)), (len(points), 1))
-        far, done = distance(found), np.zeros(found.shape, bool)
-        seen = np.zeros((len(points), len(self.centroids)), bool)
-        seen[rows[:, None], found] = True
-        while len(points) and not done.all():
-            step = np.where(done, np.inf, far).argmin(axis=1)
-            done[rows, step] = True
-            ids = self.edges[found[rows, step]]
-            gap = np.where(seen[rows[:, None], ids], np.inf, distance(ids))
-            seen[rows[:, None], ids] = True
-            found, far, done = np.hstack([found, ids]), np.hstack([far, gap]), np.hstack([done, np.isinf(gap)])
-            order = np.argsort(far, axis=1, kind="stable")[:, :count]
-            found, far, done = (np.take_along_axis(x, order, axis=1) for x in (found, far, done))
-        return [ids[(d <= ratio**2 * d[0] + 1e-12) & np.isfinite(d)] for ids, d in zip(found, far)]
+#: Lists that give a query its first floor.
+FIRST_LISTS = 8
+#: Numbers in the queries of one pass, and scores held at a time.
+PASS_VALUES, SCORES = 4_000_000, 2_000_000
+#: Rounding errors of a product, relative to the lengths of both vectors, stay far below this.
+SLACK = 1e-11
+FOUND = "query_id long, vec_id long, score double"
 
 
 def balanced_centroids(points: np.ndarray, lists: int) -> np.ndarray:
@@ -80,59 +52,96 @@ def balanced_centroids(points: np.ndarray, lists: int) -> np.ndarray:
     return np.vstack([balanced_centroids(points[order[:cut]], lists // 2), balanced_centroids(points[order[cut:]], lists - lists // 2)])
 
 
-def _extended(vectors: np.ndarray, longest: float) -> np.ndarray:
-    return np.column_stack([vectors, np.sqrt(np.maximum(longest**2 - (vectors**2).sum(axis=1), 0))]).astype(np.float32)
-
-
-def build_graph(sample: np.ndarray, longest: float, lists: int, degree: int = 24) -> CentroidGraph:
-    centroids = np.unique(balanced_centroids(_extended(sample, longest), lists), axis=0)
-    norms = (centroids**2).sum(axis=1)
-    near = np.argsort(norms[:, None] + norms - 2 * centroids @ centroids.T, axis=1)[:, 1:degree + 1]
-    travel = np.random.default_rng(0).integers(0, len(centroids), (len(centroids), 8))
-    edges = np.sort(np.hstack([near, travel]), axis=1)
-    edges[:, 1:] = np.where(edges[:, 1:] == edges[:, :-1], np.arange(len(edges))[:, None], edges[:, 1:])  # no edge twice
-    return CentroidGraph(centroids, edges, longest)
-
-
 def _matrix(column: pa.Array) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1) if len(column) else np.empty((0, 1))
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1).astype(float) if len(column) else np.empty((0, 1))
 
 
-def _in_lists(vectors: DataFrame, graph, stored: bool) -> DataFrame:
-    """(list, block, members): the ids and vectors of each list, in blocks of about ``BLOCK_ROWS``."""
-    count, ratio = (COPIES, STORE_RATIO) if stored else (PROBES, READ_RATIO)
+def _in_lists(vectors: DataFrame, centroids: np.ndarray, parts: int) -> DataFrame:
+    """(id, list, gap, vector), stored by list; ``gap`` is the distance to the centroid."""
+    shared = vectors.sparkSession.sparkContext.broadcast(centroids)
 
     def run(batches):
+        norms = (shared.value**2).sum(axis=1)
         for batch in batches:
-            for a in range(0, batch.num_rows, 1000):
-                part = batch.slice(a, 1000)
-                x = _matrix(part.column("vector")).astype(np.float32)
-                x = _extended(x, graph.value.longest) if stored else np.column_stack([x, np.zeros(len(x), np.float32)])
-                lists = graph.value.nearest(x, max(count, 16), ratio)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([v[:count] for v in lists], pa.list_(pa.int32())),
-                                                  part.column("vector")], ["id", "lists", "vector"])
+            x = _matrix(batch.column("vector"))
+            near = (norms - 2 * x @ shared.value.T).argmin(axis=1) if len(x) else np.empty(0, int)
+            gap = np.linalg.norm(x - shared.value[near], axis=1) if len(x) else np.empty(0)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(near.astype(np.int32)), pa.array(gap), batch.column("vector")],
+                                             ["id", "list", "gap", "vector"])
 
-    rows = vectors.mapInArrow(run, "id long, lists array<int>, vector array<double>").select(F.explode("lists").alias("list"), "id", "vector")
-    blocks = rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-    return (rows.join(blocks, "list").groupBy("list", F.pmod(F.xxhash64("id"), "blocks").alias("block"))
-            .agg(F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("members")))
+    kind = vectors.schema["vector"].dataType.simpleString()
+    rows = vectors.mapInArrow(run, f"id long, list int, gap double, vector {kind}")
+    return stage(rows.repartitionByRange(parts, "list", unit_hash("id")).sortWithinPartitions("list"), "vector-lists")
 
 
-def _best_of_blocks(k: int):
-    def run(batches):
+@dataclass
+class Asked:
+    """Queries of one pass: a list is read by those it is ``near`` to or, without ``near``, by all that it may hold a result for."""
+
+    ids: np.ndarray
+    vectors: np.ndarray
+    floor: np.ndarray
+    slack: np.ndarray
+    centroids: np.ndarray
+    radii: np.ndarray
+    near: np.ndarray | None
+
+    def readers(self, number: int, floor: np.ndarray) -> np.ndarray:
+        if self.near is not None:
+            return np.flatnonzero((self.near == number).any(axis=1))
+        most = self.vectors @ self.centroids[number] + np.linalg.norm(self.vectors, axis=1) * self.radii[number]
+        return np.flatnonzero(~(most < floor - self.slack))
+
+
+def _best(asked: Asked, rows: np.ndarray, floor: np.ndarray, v: np.ndarray, y: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Query row, id and exact score of the ``k`` best vectors for each of ``rows`` that reach its floor, which rises. ``v`` is sorted."""
+    x = asked.vectors[rows]
+    scores = x @ y.T
+    scores[asked.ids[rows][:, None] == v] = -np.inf
+    first = np.flatnonzero(np.concatenate([[True], v[1:] != v[:-1]]))
+    if len(first) >= k:
+        each = np.maximum.reduceat(scores, first, axis=1) if len(first) < len(v) else scores
+        floor[rows] = np.maximum(floor[rows], np.partition(each, len(first) - k, axis=1)[:, len(first) - k])
+    q, i = np.nonzero((scores >= (floor - asked.slack)[rows][:, None]) & (scores > -np.inf))
+    exact = np.zeros(len(q))
+    for a, b in zip(x.T, y.T):  # always in this order, so that equal vectors score equally
+        exact += a[q] * b[i]
+    if len(first) < len(v):  # the best of the rows that repeat an id
+        order = np.lexsort((-exact, v[i], q))
+        q, i, exact = q[order], i[order], exact[order]
+        new = np.ones(len(q), bool)
+        new[1:] = (q[1:] != q[:-1]) | (v[i[1:]] != v[i[:-1]])
+        q, i, exact = q[new], i[new], exact[new]
+    order = np.lexsort((v[i], -exact, q))
+    q, i, exact = q[order], i[order], exact[order]
+    keep = np.arange(len(q)) - np.searchsorted(q, q) < k
+    return rows[q[keep]], v[i[keep]], exact[keep]
+
+
+def _compared(lists: DataFrame, asked: Asked, k: int) -> DataFrame:
+    """The ``k`` best of what each query reads: query_id, rank, vec_id and score, stored."""
+    shared = lists.sparkSession.sparkContext.broadcast(asked)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked = shared.value
+        floor = asked.floor.copy()
         for batch in batches:
-            for i in range(batch.num_rows):
-                (q, x), (v, y) = ((m.field("id").to_numpy(), _matrix(m.field("vector"))) for m in (batch.column(c)[i].values for c in ("asked", "members")))
-                scores = np.zeros((len(q), len(v)))
-                for a, b in zip(x.T, y.T):  # always in this order, so that equal vectors score equally
-                    scores += a[:, None] * b
-                scores[q[:, None] == v] = -np.inf
-                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-                top = np.take_along_axis(scores, best, axis=1).ravel()
-                keep = np.isfinite(top)
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(q, best.shape[1])[keep]), pa.array(v[best].ravel()[keep]), pa.array(top[keep])],
-                                                 ["query_id", "vec_id", "score"])
-    return run
+            number, v, y = batch.column("list").to_numpy(), batch.column("id").to_numpy(), _matrix(batch.column("vector"))
+            order = np.lexsort((v, number))
+            number, v, y = number[order], v[order], y[order]
+            cuts = [*np.flatnonzero(np.diff(number, prepend=-1)), len(number)]
+            for a, b in zip(cuts, cuts[1:]):
+                rows = asked.readers(number[a], floor)
+                step = max(SCORES // (b - a), 1)
+                for c in range(0, len(rows), step):
+                    q, ids, scores = _best(asked, rows[c:c + step], floor, v[a:b], y[a:b], k)
+                    yield pa.RecordBatch.from_arrays([pa.array(asked.ids[q]), pa.array(ids), pa.array(scores)], ["query_id", "vec_id", "score"])
+
+    found = lists.select("list", "id", "vector").mapInArrow(run, FOUND).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    out = stage(found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"), "neighbours")
+    shared.unpersist()
+    return out
 
 
 def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
@@ -142,26 +151,49 @@ def nearest_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 20
     Returns query_id, rank from 1, vec_id and score, the exact inner product in double
     precision, with ties in order of vec_id. Vectors that are null, empty or zero, hold
     a null or non-finite component, or differ in length from most others take no part,
-    nor do rows without vec_id. Of rows that repeat a vec_id the result has one. An empty table gives
-    an empty result, and other columns are ignored.
+    nor do rows without vec_id. Of rows that repeat a vec_id the result has the best one, and of
+    queries that do, the smallest vector is used. An empty table gives an empty result, and other columns are ignored.
 
-    The index is fitted on up to ``SAMPLE_ROWS`` vectors chosen by a hash of their ids and holds all vectors.
+    The centroids are fitted on up to ``SAMPLE_ROWS`` vectors chosen by a hash of their ids; the lists hold all vectors.
     """
-    prepare_workers(vectors.sparkSession)
+    spark = vectors.sparkSession
+    prepare_workers(spark)
     usable = F.expr("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('infinity')) AND exists(vector, x -> x <> 0)")
-    stored, asked = (t.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
-                     .where(usable).withColumnRenamed("vec_id", "id") for t in (vectors, queries))
-    usual = stored.groupBy(F.size("vector").alias("n")).agg(
-        F.count(F.lit(1)).alias("rows"), F.max(F.expr("sqrt(aggregate(vector, 0D, (s, x) -> s + x * x))")).alias("longest")).orderBy(F.desc("rows"), "n").first()
+
+    def numbers(table: DataFrame) -> DataFrame:
+        kind = table.schema["embedding"].dataType.simpleString()
+        return (table.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast(kind if kind == "array<float>" else "array<double>").alias("vector"))
+                .where(usable).withColumnRenamed("vec_id", "id"))
+
+    stored, asked = numbers(vectors), numbers(queries)
+    usual = stored.groupBy(F.size("vector").alias("n")).agg(F.count(F.lit(1)).alias("rows")).orderBy(F.desc("rows"), "n").first()
+    nothing = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     if usual is None:
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return nothing
     stored, asked = (t.where(F.size("vector") == usual["n"]) for t in (stored, asked))
-    sample = np.array([r[0] for r in stored.orderBy(unit_hash("id"), "id").limit(SAMPLE_ROWS).select("vector").collect()])
-    graph = vectors.sparkSession.sparkContext.broadcast(build_graph(sample, usual["longest"], min(LISTS, usual["rows"] // LIST_ROWS + 1)))
-    pairs = _in_lists(stored, graph, True).join(_in_lists(asked, graph, False).select("list", F.col("members").alias("asked")), "list")
-    found = pairs.select("asked", "members").mapInArrow(_best_of_blocks(k), "query_id long, vec_id long, score double").distinct()
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    sample = _matrix(stored.orderBy(unit_hash("id"), "id").limit(SAMPLE_ROWS).select("vector").toArrow().column("vector").combine_chunks())
+    centroids = balanced_centroids(sample, min(LISTS, usual["rows"] // LIST_ROWS + 1))
+    lists = _in_lists(stored, centroids, max(2 * spark.sparkContext.defaultParallelism, usual["rows"] // 50_000))
+    radii = np.zeros(len(centroids))
+    for number, radius in lists.groupBy("list").agg(F.max("gap")).collect():
+        radii[number] = radius
+
+    asked = stage(asked.groupBy("id").agg(F.min("vector").alias("vector")), "queries")
+    passes = asked.count() * usual["n"] // PASS_VALUES + 1
+    out = nothing
+    for number in range(passes):
+        part = asked.where(F.pmod(F.xxhash64("id"), F.lit(passes)) == number).toArrow()
+        if not part.num_rows:
+            continue
+        ids, x = part.column("id").to_numpy(), _matrix(part.column("vector").combine_chunks())
+        slack = SLACK * np.linalg.norm(x, axis=1) * (np.linalg.norm(centroids, axis=1) + radii).max()
+        near = np.vstack([np.argsort(-x[a:a + 1000] @ centroids.T, axis=1)[:, :FIRST_LISTS] for a in range(0, len(x), 1000)])
+        first = Asked(ids, x, np.full(len(x), -np.inf), slack, centroids, radii, near)
+        known = _compared(lists, first, k).where(F.col("rank") == k).select("query_id", "score").toArrow()
+        floors = dict(zip(known.column("query_id").to_pylist(), known.column("score").to_pylist()))
+        floor = np.array([floors.get(i, -np.inf) for i in ids.tolist()])
+        out = out.union(_compared(lists, replace(first, floor=floor, near=None), k))
+    return out
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import numpy as np
 
+from fillwise.llm import ann
 from fillwise.llm.ann import nearest_by_inner_product
 from fillwise.llm.decontaminate import leaked_passages
 from fillwise.llm.license_scan import NOTICES, license_notices
@@ -30,6 +31,16 @@ def test_neighbours_match_brute_force(spark):
     assert found[100] == wanted[100]
 
 
+def test_neighbours_are_exact_over_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(ann, "LIST_ROWS", 2)  # 2,000 lists
+    x = np.random.default_rng(1).normal(size=(4_000, 32)).astype(np.float32)
+    vectors = rows(spark, [(i, v.tolist(), "x") for i, v in enumerate(x)] + [(7, x[7].tolist(), "x")] * 30, VECTORS)
+    got = nearest_by_inner_product(vectors, vectors.where("vec_id % 100 = 0"), k=10).collect()
+    scores = x.astype(float) @ x.astype(float).T
+    np.fill_diagonal(scores, -np.inf)
+    assert {(r.query_id, r.rank, r.vec_id) for r in got} == {(q, n + 1, i) for q in range(0, 4_000, 100) for n, i in enumerate(np.argsort(-scores[q])[:10])}
+
+
 def test_neighbours_of_nothing_and_few(spark):
     assert nearest_by_inner_product(rows(spark, [], VECTORS), rows(spark, [], VECTORS)).count() == 0
     few = rows(spark, [(1, [1.0, 0.0], "x"), (2, [0.5, 0.0], "x")], VECTORS)
