@@ -40,15 +40,18 @@ COUNTERS = 1 << 17
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> list[np.ndarray]:
-    """The sorted distinct shingle hashes of each text; fewer words than ``shingle`` make one shingle."""
+    """The sorted distinct shingle hashes of each text; fewer words than ``shingle`` make one shingle.
+
+    Hashes have 63 bits, so that Spark, whose integers are signed, sorts them the same way.
+    """
     words = hash_words(texts, fold_case=True)
     begin, text = words.windows(shingle)
-    hashes = mix(range_hashes(words.hashes, begin, begin + shingle))
+    hashes = mix(range_hashes(words.hashes, begin, begin + shingle)) >> np.uint64(1)
     cuts = np.searchsorted(text, np.arange(len(texts) + 1))
     sets = [np.unique(hashes[a:b]) for a, b in zip(cuts, cuts[1:])]
     count = np.diff(words.first)
     short = np.flatnonzero((count > 0) & (count < shingle))
-    whole = mix(range_hashes(words.hashes, words.first[short], words.first[short + 1]) + count[short].astype(np.uint64))
+    whole = mix(range_hashes(words.hashes, words.first[short], words.first[short + 1]) + count[short].astype(np.uint64)) >> np.uint64(1)
     for i, h in zip(short, whole):
         sets[i] = np.array([h])
     return sets

@@ -41,6 +41,17 @@ def test_near_duplicates_match_all_pairs(spark, shingle):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_short_texts_are_linked_to_copies_with_a_passage_appended(spark):
+    draw = random.Random(3)
+    texts = []
+    for i in range(400):
+        n = 4 * draw.randint(15, 22)  # shingles of the text; its copy has a quarter more
+        words = [f"w{draw.randrange(10**9)}" for _ in range(n + n // 4 + 4)]
+        texts += [(2 * i, " ".join(words[:n + 4]), "x"), (2 * i + 1, " ".join(words), "x")]
+    got = near_duplicates(rows(spark, texts, SCHEMA)).collect()
+    assert [r.doc_id for r in got if r.component_id != r.doc_id // 2 * 2] == []
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(rows(spark, [], SCHEMA)).count() == 0
     assert near_duplicates(rows(spark, [(None, "a b", "x")], SCHEMA)).count() == 0
