@@ -1,3 +1,5 @@
+from itertools import combinations
+
 import numpy as np
 
 from fillwise.llm import ann
@@ -58,6 +60,18 @@ def test_leaks_are_found_with_replaced_words(spark):
     assert leaked_passages(rows(spark, [], "doc_id long, text string"), items).count() == 0
 
 
+def test_leaks_are_found_wherever_words_are_replaced(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in (*range(6, 14), 40)}
+    docs = []
+    for n, words in items.items():
+        replaced = [range(0, n, 5)] if n == 40 else combinations(range(n), 1 if n < 10 else 2)
+        for at in replaced:
+            docs.append((1000 * n + len(docs), " ".join(["before", *("new" if i in at else w for i, w in enumerate(words)), "after"])))
+    got = leaked_passages(rows(spark, docs, "doc_id long, text string"),
+                          rows(spark, [(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == sorted((d, d // 1000) for d, _ in docs)
+
+
 def test_license_notices_by_line(spark):
     notices = spark.createDataFrame(NOTICES, "license_id string, notice string")
     docs = [(1, "Some text.\nReleased under the  MIT license\nmore", "x"), (2, "This work is licensed under the GNU General Public License, version 3", "x"),
