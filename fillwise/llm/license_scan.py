@@ -1,10 +1,22 @@
-"""Licence notices in documents, by Dice similarity of word bigrams to known notices."""
+"""Licence texts, headers and notices in documents, by Dice similarity of word bigrams to known ones.
+
+Runs of consecutive words are compared wherever they begin and end, across line breaks and
+inside long lines. A run can only reach the wanted similarity when enough of the known text's
+bigrams lie close together, so few places are ever compared.
+"""
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .words import mix, range_hashes, slices, text_bytes, word_spans
+from .workers import prepare_workers
+
 #: SPDX identifier and the usual wording of a one-line notice.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -25,44 +37,124 @@ NOTICES = [
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
 ]
 
+#: SPDX identifier and the header that source files carry.
+HEADERS = [
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
+        Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
+        an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
+        specific language governing permissions and limitations under the License."""),
+    *[(f"{short}-{version}.0-or-later", f"""This program is free software: you can redistribute it and/or modify it under the
+        terms of the GNU {name} as published by the Free Software Foundation, either version {version} of the License, or
+        (at your option) any later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY
+        WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name}
+        for more details. You should have received a copy of the GNU {name} along with this program. If not, see
+        https://www.gnu.org/licenses/.""")
+      for short, name, version in (("GPL", "General Public License", 2), ("GPL", "General Public License", 3),
+                                   ("LGPL", "Lesser General Public License", 3), ("AGPL", "Affero General Public License", 3))],
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+        not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+]
+
+
+def known_texts() -> list[tuple[str, str]]:
+    """Notices, headers and the full licence texts of the folder ``licences``, with their SPDX identifiers."""
+    files = sorted((Path(__file__).parent / "licences").glob("*.txt"))
+    return NOTICES + HEADERS + [(f.stem, f.read_text("utf-8")) for f in files]
+
 
-def _words(text: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+def _plain(text: str) -> Column:
+    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
 
 
-BIGRAMS = "array_distinct(transform(slice(words, 1, greatest(size(words) - 1, 0)), (w, i) -> concat(w, ' ', words[i + 1])))"
+def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and line of every bigram, and where those of each text begin (one more entry than texts)."""
+    spans = word_spans(texts)
+    words = mix(range_hashes(mix(np.arange(256, dtype=np.uint64))[spans.raw], spans.begin, spans.end))
+    text = np.repeat(np.arange(len(texts)), np.diff(spans.first))
+    breaks = np.concatenate([[0], np.cumsum(spans.raw == 10)])
+    line = breaks[spans.begin] - breaks[text_bytes(texts)[1][text]]
+    inside = np.flatnonzero(text[1:] == text[:-1])
+    return mix(words[inside] * np.uint64(3) + words[inside + 1]), line[inside], np.searchsorted(text[inside], np.arange(len(texts) + 1))
+
+
+def _apart(runs: list[tuple], length: int) -> list[tuple]:
+    """The runs (begin, end, ...) of a text with ``length`` bigrams that overlap none kept before them."""
+    taken, kept = np.zeros(length, bool), []
+    for run in runs:
+        if not taken[run[0]:run[1]].any():
+            taken[run[0]:run[1]] = True
+            kept.append(run)
+    return kept
+
+
+def _runs(grams: np.ndarray, found: np.ndarray, m: int, longest: int, similarity: float) -> list[tuple[int, int, float, int]]:
+    """Begin, end, similarity and shared bigrams of the best separate runs of one text; ``found`` marks the known text's bigrams."""
+    places = np.flatnonzero(found)
+    near = np.searchsorted(places, places + longest) - np.arange(len(places))
+    starts = places[near >= similarity * m / (2 - similarity)]
+    if not len(starts):
+        return []
+    order = np.argsort(grams, kind="stable")
+    before = np.full(len(grams), -1)
+    same = grams[order[1:]] == grams[order[:-1]]
+    before[order[1:][same]] = order[:-1][same]
+    runs = []
+    for s in starts.tolist():
+        new = before[s:s + longest] < s
+        both = np.cumsum(new & found[s:s + longest])
+        dice = 2 * both / (np.cumsum(new) + m)
+        best = int(dice.argmax())
+        if dice[best] >= similarity:
+            runs.append((s, s + best + 1, float(dice[best]), int(both[best])))
+    return _apart(sorted(runs, key=lambda r: (-r[2], r[0])), len(grams))
 
 
 def license_notices(docs: DataFrame, notices: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """Lines of ``docs`` (doc_id, text) that match one of ``notices`` (license_id, notice).
-
-    Case and punctuation are ignored. Two texts with n and m distinct bigrams can only
-    reach the Dice coefficient ``similarity`` when their sizes are close, so most lines and
-    notices are never compared. Returns doc_id, line (from 0), license_id and similarity for
-    the best notice of each line; ties go to the smaller license_id. Lines and notices of one
-    word, and null texts, match nothing. Repeated rows are reported once, and other
-    columns are ignored.
+    """Runs of words in ``docs`` (doc_id, text) that match one of ``notices`` (license_id, notice).
+
+    Case and punctuation are ignored. A run has at most (2 - similarity) / similarity times as many
+    bigrams as the notice, and reaches the Dice coefficient ``similarity`` over distinct ones. Of
+    overlapping runs the one that shares most bigrams with its notice stays, then the more similar one,
+    then the smaller license_id. Returns doc_id, line (from 0) where the run begins, license_id and
+    similarity; a line on which several runs begin has a row for each license_id. Notices of one word, and null texts, match nothing.
+    Repeated rows are reported once, and other columns are ignored.
     """
-    ratio = (2 - similarity) / similarity
-    # The generator fixes each line's words, so that they are split once and not for every bigram.
-    wanted = (notices.select("license_id", "notice", F.explode(F.array(_words(F.col("notice")))).alias("words")).where("size(words) > 1").distinct()
-              .withColumn("bigrams", F.expr(BIGRAMS)).withColumn("m", F.size("bigrams")))
-    sizes = wanted.agg(F.min("m"), F.max("m")).first()
-    known = wanted.select("license_id", "notice", "m", F.explode("bigrams").alias("bigram"))
-    lines = (docs.select("doc_id", F.posexplode(F.transform(F.split("text", "\n"), _words)).alias("line", "words"))
-             .where(F.size("words") > 1)
-             .withColumn("bigrams", F.expr(BIGRAMS)).withColumn("n", F.size("bigrams"))
-             .where(F.col("n").between((sizes[0] or 0) / ratio, (sizes[1] or 0) * ratio)))
-    shared = (lines.select("doc_id", "line", "n", F.explode("bigrams").alias("bigram")).join(known, "bigram")
-              .where((F.col("n") <= ratio * F.col("m")) & (F.col("m") <= ratio * F.col("n"))).distinct()
-              .groupBy("doc_id", "line", "n", "license_id", "notice", "m").agg(F.count(F.lit(1)).alias("both")))
-    dice = 2 * F.col("both") / (F.col("n") + F.col("m"))
-    best = (shared.withColumn("similarity", dice).where(F.col("similarity") >= similarity)
-            .groupBy("doc_id", "line").agg(F.min(F.struct((-F.col("similarity")).alias("distance"), "license_id")).alias("best")))
-    return best.select("doc_id", "line", "best.license_id", (-F.col("best.distance")).alias("similarity"))
+    prepare_workers(docs.sparkSession)
+    wanted = notices.select("license_id", _plain("notice").alias("text")).where("text IS NOT NULL").distinct().orderBy("license_id", "text").toArrow()
+    grams, _, first = _bigrams(wanted.column("text").combine_chunks())
+    known = np.unique(grams)
+    sets = [(name, np.isin(known, grams[a:b]), b - a) for name, a, b in zip(wanted.column("license_id").to_pylist(), first, first[1:]) if b > a]
+    shared = docs.sparkSession.sparkContext.broadcast((known, sets))
+
+    def run(batches):
+        known, sets = shared.value
+        for batch in batches:
+            for part in slices(batch):
+                grams, line, first = _bigrams(part.column("text"))
+                at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
+                hit = known[at] == grams if len(known) else np.zeros(len(grams), bool)
+                out = []
+                for i, (a, b) in enumerate(zip(first, first[1:])):
+                    if not hit[a:b].any():
+                        continue
+                    runs = []
+                    for name, members, size in sets:
+                        found = hit[a:b] & members[at[a:b]]
+                        m = int(members.sum())
+                        if found.sum() >= similarity * m / (2 - similarity):
+                            runs += [(*r, name) for r in _runs(grams[a:b], found, m, int(np.ceil(size * (2 - similarity) / similarity)), similarity)]
+                    out += [(i, int(line[a + r[0]]), r[4], r[2]) for r in _apart(sorted(runs, key=lambda r: (-r[3], -r[2], r[4])), b - a)]
+                row, place, name, dice = zip(*out) if out else ((), (), (), ())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row, pa.int64())), pa.array(place, pa.int32()), pa.array(name, pa.string()),
+                                                  pa.array(dice, pa.float64())], ["doc_id", "line", "license_id", "similarity"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = docs.select("doc_id", _plain("text").alias("text")).mapInArrow(run, f"doc_id {kind}, line int, license_id string, similarity double")
+    return found.groupBy("doc_id", "line", "license_id").agg(F.max("similarity").alias("similarity"))
 
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every licence notice in the documents table."""
-    notices = spark.createDataFrame(NOTICES, "license_id string, notice string")
+    """Every licence text, header and notice in the documents table."""
+    notices = spark.createDataFrame(known_texts(), "license_id string, notice string")
     return license_notices(spark.read.parquet(f"{folder}/documents.parquet"), notices)

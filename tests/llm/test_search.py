@@ -5,7 +5,7 @@ import numpy as np
 from fillwise.llm import ann
 from fillwise.llm.ann import nearest_by_inner_product
 from fillwise.llm.decontaminate import leaked_passages
-from fillwise.llm.license_scan import NOTICES, license_notices
+from fillwise.llm.license_scan import HEADERS, NOTICES, known_texts, license_notices
 
 from .texts import rows
 
@@ -79,3 +79,14 @@ def test_license_notices_by_line(spark):
     got = license_notices(rows(spark, docs, "doc_id long, text string, line string"), notices).collect()
     assert sorted((r.doc_id, r.line, r.license_id, r.similarity) for r in got) == [(1, 1, "MIT", 1.0), (2, 0, "GPL-3.0-only", 1.0)]
     assert license_notices(rows(spark, [], "doc_id long, text string"), notices).count() == 0
+
+
+def test_licenses_over_several_lines_and_inside_long_ones(spark):
+    known = known_texts()
+    full = {name: text for name, text in known[len(NOTICES + HEADERS):]}
+    docs = [(1, "Some text.\nmore of it, released under\nthe MIT License. And much more text follows on the very same line here"),
+            (2, "A first line\n" + HEADERS[0][1]), *[(10 + i, f"before it\n{text}\nafter it") for i, text in enumerate(full.values())]]
+    got = license_notices(rows(spark, docs, "doc_id long, text string"), spark.createDataFrame(known, "license_id string, notice string")).collect()
+    found = {(r.doc_id, r.license_id) for r in got if r.similarity > 0.99}
+    assert found >= {(1, "MIT"), (2, "Apache-2.0"), *[(10 + i, name) for i, name in enumerate(full)]}
+    assert [r.line for r in got if r.doc_id == 1] == [1]
