@@ -34,38 +34,59 @@ IDS = np.dtype("<u4")
 
 
 def encoded_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFrame:
-    """(doc_id, ids, mark): the ids of every text and ``end_id``, as little-endian unsigned 32-bit integers, and their checksum."""
+    """(doc_id, ids, n, mark) for every text: its ids with ``end_id`` behind, packed, their number and their checksum.
+
+    Each task adds a row that has only ``counts``, how often each id occurs in the task, packed.
+    """
     def run(batches):
-        encoder = byte_bpe(vocabulary, False)
+        encoder, total = byte_bpe(vocabulary, False), np.zeros(0, np.int64)
         for batch in batches:
             for part in slices(batch):
                 words = distinct_words(part.column("text"))
                 ids, ends = encoder.ids_of(words)
                 first = ends[words.first]
                 ids = np.insert(ids, first[1:], end_id).astype(IDS)
+                found = np.bincount(ids, minlength=len(total))
+                found[:len(total)] += total
+                total = found
                 first = first + np.arange(len(first))
-                rows = [ids[a:b].tobytes() for a, b in zip(first, first[1:])]
+                rows = [ids[a:b] for a, b in zip(first, first[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(rows, pa.binary()), pa.array(map(zlib.crc32, rows), pa.int64())], ["doc_id", "ids", "mark"])
+                    [part.column("doc_id"), pa.array(map(pack, rows), pa.binary()), pa.array(np.diff(first)),
+                     pa.array([zlib.crc32(r) for r in rows], pa.int64()), pa.nulls(len(rows), pa.binary())], ENCODED.names)
+        yield pa.RecordBatch.from_pylist([{"counts": pack(total), "n": len(total)}], ENCODED)
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary, n long, mark long, counts binary")
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, ids binary, mark long")
 
+def pack(values: np.ndarray) -> bytes:
+    """Non-negative integers in the fewest bytes that hold each, compressed."""
+    return pa.compress(values.astype(np.min_scalar_type(int(values.max(initial=0)))).tobytes(), codec="zstd", asbytes=True)
 
-def _id_counts(encoded: DataFrame) -> DataFrame:
-    """(id, n) over all documents; each task counts its own ids first."""
+
+def unpack(packed: pa.Scalar, n: int) -> np.ndarray:
+    """The ``n`` integers that ``pack`` wrote, of at most 8 bytes each."""
+    data = pa.CompressedInputStream(pa.BufferReader(packed.as_buffer()), "zstd").read() if n else b""
+    return np.frombuffer(data, f"<u{len(data) // max(n, 1) or 1}")
+
+
+def _id_counts(encoded: DataFrame) -> np.ndarray:
+    """How often each id occurs, from the counts of all tasks."""
     def run(batches):
-        total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), IDS), minlength=len(total))
-                found[:len(total)] += total
-                total = found
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], ["id", "n"])
+            for packed, n in zip(batch.column("counts"), batch.column("n").to_pylist()):
+                counts = unpack(packed, n).astype(np.int64)
+                used = np.flatnonzero(counts)
+                yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["id", "total"])
 
-    return encoded.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    totals = (encoded.where("counts IS NOT NULL").select("counts", "n").mapInArrow(run, "id long, total long")
+              .groupBy("id").agg(F.sum("total").alias("total")).toPandas())  # one row per id of the vocabulary at most
+    by_id = np.zeros(int(totals["id"].max()) + 1 if len(totals) else 0, np.int64)
+    by_id[totals["id"]] = totals["total"]
+    return by_id
 
 
+ENCODED = pa.schema([("doc_id", pa.int64()), ("ids", pa.binary()), ("n", pa.int64()), ("mark", pa.int64()), ("counts", pa.binary())])
 BLOCKS = pa.schema([("part", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())),
                     ("coded", pa.binary()), ("runs", pa.binary())])
 
@@ -81,10 +102,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     spark = docs.sparkSession
     prepare_workers(spark)
     encoded = stage(encoded_documents(docs, vocabulary, end_id), "token-ids")
-    counts = _id_counts(encoded).toPandas()  # one row per id of the vocabulary at most
-    by_id = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 0, np.int64)
-    by_id[counts["id"]] = counts["n"]
-    lengths = code_lengths(by_id)
+    lengths = code_lengths(_id_counts(encoded))
     used = np.flatnonzero(lengths)
     spark.createDataFrame(list(zip(used.tolist(), lengths[used].tolist())), "id long, bits long").coalesce(1).write.parquet(f"{path}/code")
     shared = spark.sparkContext.broadcast(lengths)
@@ -94,23 +112,22 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
         doc_ids, rows, held = [], [], 0
 
         def block():
-            coded, runs = coder.encode(np.frombuffer(b"".join(rows), IDS))
-            return pa.RecordBatch.from_pylist([{"part": part, "before": before, "doc_ids": doc_ids, "counts": [len(r) // 4 for r in rows],
+            coded, runs = coder.encode(np.concatenate(rows))
+            return pa.RecordBatch.from_pylist([{"part": part, "before": before, "doc_ids": doc_ids, "counts": [len(r) for r in rows],
                                                 "coded": coded, "runs": runs.astype("<u2").tobytes()}], BLOCKS)
 
         for batch in batches:
-            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids")):
-                ids = ids.as_py()
-                if rows and held + len(ids) // 4 > BLOCK_IDS:
+            for doc_id, ids, n in zip(batch.column("doc_id").to_pylist(), batch.column("ids"), batch.column("n").to_pylist()):
+                if rows and held + n > BLOCK_IDS:
                     yield block()
                     doc_ids, rows, before, held = [], [], before + held, 0
                 doc_ids.append(doc_id)
-                rows.append(ids)
-                held += len(ids) // 4
+                rows.append(unpack(ids, n))
+                held += n
         if rows:
             yield block()
 
-    (encoded.repartitionByRange("doc_id", "mark").sortWithinPartitions("doc_id", "mark").select("doc_id", "ids")
+    (encoded.where("counts IS NULL").select("doc_id", "mark", "n", "ids").repartitionByRange("doc_id", "mark").sortWithinPartitions("doc_id", "mark")
      .mapInArrow(run, "part int, before long, doc_ids array<long>, counts array<long>, coded binary, runs binary")
      .write.option("compression", "uncompressed").parquet(f"{path}/blocks"))
     sizes = spark.read.parquet(f"{path}/blocks").groupBy("part").agg(F.sum(F.expr("aggregate(counts, 0L, (a, n) -> a + n)")).alias("n"))

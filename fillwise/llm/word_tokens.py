@@ -10,15 +10,16 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
-from itertools import chain, repeat
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 
-from .words import text_bytes
+from .words import mix, range_hashes, text_bytes
 
-#: Distinct words that a worker remembers before it starts anew; below 200 megabytes.
-REMEMBERED = 800_000
+#: Distinct words that a worker remembers before it starts anew, in about 50 bytes each.
+REMEMBERED = 2_000_000
+LONG_WORD = 256
 
 SPACE = 0x20
 
@@ -65,8 +66,38 @@ def gather(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(counts.sum()) + np.repeat(starts - before, counts)
 
 
+class Growing:
+    """An array that is appended to without being copied every time."""
+
+    def __init__(self, kind: type):
+        self.room, self.size = np.empty(1024, kind), 0
+
+    def append(self, values: np.ndarray) -> None:
+        end = self.size + len(values)
+        if end > len(self.room):
+            self.room = np.concatenate([self.room[:self.size], np.empty(max(end, 2 * self.size) - self.size, self.room.dtype)])
+        self.room[self.size:end] = values
+        self.size = end
+
+    @property
+    def values(self) -> np.ndarray:
+        return self.room[:self.size]
+
+
+def _word_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two independent 64-bit hashes of each word, and its bytes."""
+    raw, edges = text_bytes(words)
+    letters = np.arange(256, dtype=np.uint64)
+    one, two = (range_hashes(mix(letters + np.uint64(seed))[raw], edges[:-1], edges[1:]) for seed in (256, 512))
+    return mix(one), mix(two), np.diff(edges)
+
+
 class WordEncoder:
-    """Ids by word. ``encode`` takes distinct words and returns all their ids in a row and the number of ids of each."""
+    """Ids by word. ``encode`` takes distinct words and returns all their ids in a row and the number of ids of each.
+
+    Words are remembered by 128 bits of hashes, which take a fraction of the memory of the words; words of more
+    than ``LONG_WORD`` bytes are encoded every time.
+    """
 
     def __init__(self, encode: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], remembered: int = REMEMBERED):
         self.encode = encode
@@ -74,32 +105,39 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.empty(0, np.int32)
-        self.starts = np.zeros(1, np.int64)
+        self.hashes, self.numbers = np.empty(0, np.uint64), np.empty(0, np.int32)  # in ascending order of hashes
+        self.checks, self.starts, self.ids = Growing(np.uint64), Growing(np.int64), Growing(np.int32)
+        self.starts.append(np.zeros(1, np.int64))
 
     def lookup(self, words: pa.Array) -> np.ndarray:
         """The number of each word in ``starts``; unknown ones are encoded."""
-        names = words.to_numpy(zero_copy_only=False).tolist()
-        number = np.fromiter(map(self.known.get, names, repeat(-1)), np.int64, len(names))
-        new = np.flatnonzero(number < 0)
-        if not len(new):
-            return number
-        if self.known and len(self.known) + len(new) > self.remembered:
+        if len(self.checks.values) > self.remembered:
             self._forget()
-            new = np.arange(len(names))
-        number[new] = np.arange(len(self.known), len(self.known) + len(new))
-        ids, counts = self.encode(words.take(pa.array(new)))
-        self.known.update(zip([names[i] for i in new.tolist()], number[new].tolist()))
-        self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+        hashes, checks, lengths = _word_hashes(words)
+        number, known = np.full(len(words), -1, np.int64), len(self.checks.values)
+        if len(self.hashes):
+            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+            same = (self.hashes[at] == hashes) & (self.checks.values[self.numbers[at]] == checks)
+            number[same] = self.numbers[at[same]]
+        new = np.flatnonzero(number < 0)
+        if len(new):
+            number[new] = known + np.arange(len(new))
+            ids, counts = self.encode(words.take(pa.array(new)))
+            self.checks.append(checks[new])
+            self.ids.append(ids)
+            self.starts.append(self.starts.values[-1] + np.cumsum(counts))
+            new = new[lengths[new] <= LONG_WORD]
+            new = new[np.argsort(hashes[new])]
+            at = np.searchsorted(self.hashes, hashes[new])
+            self.hashes, self.numbers = np.insert(self.hashes, at, hashes[new]), np.insert(self.numbers, at, number[new])
         return number
 
     def ids_of(self, words: TextWords) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and where those of each place of ``words`` begin (one more entry than places)."""
-        number = self.lookup(words.distinct)[words.places]
-        counts = self.starts[number + 1] - self.starts[number]
-        return self.ids[gather(self.starts[number], counts)], np.concatenate([[0], np.cumsum(counts)])
+        number = self.lookup(words.distinct)
+        starts = self.starts.values[number]
+        counts = (self.starts.values[number + 1] - starts)[words.places]
+        return self.ids.values[gather(starts[words.places], counts)], np.concatenate([[0], np.cumsum(counts)])
 
 
 @cache
