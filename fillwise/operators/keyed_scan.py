@@ -11,8 +11,8 @@ state, and run here:
   output (with the state attached to the key's last row) is written below the
   checkpoint root, which bounds memory per task, cuts the lineage and lets a
   lost executor redo one chunk only;
-* on streams by ``fillwise.streaming.stateful``, where the same step function
-  runs per micro-batch with the state kept by Spark's state store.
+* on streams by ``fillwise.streaming.ordered``, where each micro-batch is such a scan
+  that starts from stored states.
 
 Keys run in parallel; one key's rows run in order, as the policy demands.
 """
@@ -53,10 +53,13 @@ def _run_group(keys: list[str], order_col: str, step: Step, out_names: list[str]
 
 
 def keyed_scan(df: DataFrame, keys: list[str], order_col: str, step: Step, out_schema: T.StructType,
-               name: str = "keyed_scan", chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+               name: str = "keyed_scan", chunk_rows: int = DEFAULT_CHUNK_ROWS, start: DataFrame | None = None,
+               with_state: bool = False) -> DataFrame:
     """Run ``step`` over each key's rows in ``order_col`` order (a dense 0-based position).
 
-    Returns the rows the step emitted, in a table written below the checkpoint root.
+    Returns the rows the step emitted, in a table written below the checkpoint root. ``start`` has
+    the state (``STATE_COL``) that a key begins with, where it has one. ``with_state`` adds that
+    column: on the last row of each chunk of a key, the state after it.
     """
     spark = df.sparkSession
     ship_package(spark)
@@ -70,9 +73,9 @@ def keyed_scan(df: DataFrame, keys: list[str], order_col: str, step: Step, out_s
     full = T.StructType(list(out_schema.fields) + [T.StructField(STATE_COL, T.StringType(), True)])
     out_names = [f.name for f in out_schema.fields]
     fn = _run_group(keys, order_col, step, out_names)
-    state = spark.createDataFrame([], state_schema)
+    state = start if start is not None else spark.createDataFrame([], state_schema)
     if last is None:
-        return spark.createDataFrame([], out_schema)
+        return spark.createDataFrame([], full if with_state else out_schema)
     for c in range(int(last) + 1):
         part = inp.where(F.col("_chunk") == c).drop("_chunk")
         # Positions are dense, so a key without rows in this chunk is finished: its state is not needed.
@@ -82,4 +85,4 @@ def keyed_scan(df: DataFrame, keys: list[str], order_col: str, step: Step, out_s
         out.write.mode("overwrite").parquet(path)
         state = spark.read.schema(full).parquet(path).where(F.col(STATE_COL).isNotNull()).select(*keys, STATE_COL)
     result = spark.read.schema(full).parquet(f"{root}/output")
-    return result.select(*out_names)
+    return result.select(*out_names, *([STATE_COL] if with_state else []))

@@ -1,10 +1,12 @@
-"""Streams equal their batch jobs, across micro-batches, repeats and a restart."""
+"""Streams equal their batch jobs, across micro-batches, repeats, a restart and any order of files."""
 
 import os
+import random
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
 
 from fillwise.plans import acquire_jobs as A
 from fillwise.plans import budget_jobs as B
@@ -13,6 +15,7 @@ from fillwise.plans import metrics_jobs as M
 from fillwise.plans import prep_jobs as P
 from fillwise.sources.tables import read_named
 from fillwise.streaming import jobs as S
+from fillwise.streaming.ordered import OrderedRun, read_ordered
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +49,11 @@ def rows(df, key):
     return {tuple(r[k] for k in key): r.asDict() for r in df.collect()}
 
 
+def shuffled(files):
+    """The last file first, then the first ones: most rows land late."""
+    return [files[i] for i in (2, 0, 3, 1)]
+
+
 def run_in_two_goes(spark, run, folder, files):
     out = tempfile.mkdtemp(prefix="stream-out-")
     ck = tempfile.mkdtemp(prefix="stream-ck-")
@@ -67,11 +75,12 @@ def same(got, want, cols):
                 assert a == b, (k, c)
 
 
-def test_stream_budget_gate_equals_batch(spark, small):
+@pytest.mark.parametrize("arrange", [list, shuffled])
+def test_stream_budget_gate_equals_batch(spark, small, arrange):
     folder, files = split_files(f"{small}/purchase_requests.parquet", ["requested_at", "request_id"], 4, 5)
     out = run_in_two_goes(spark, lambda f, o, c: S.stream_budget_gate(spark, f, o, c, max_files_per_trigger=1),
-                          folder, files)
-    got = rows(spark.read.parquet(out), ["request_id"])
+                          folder, arrange(files))
+    got = rows(read_ordered(spark, out, ["account_id"], S.REQUEST_GATE_SCHEMA), ["request_id"])
     want = rows(B.simple_budget_gate_job(spark, small), ["request_id"])
     same(got, want, ["account_id", "t", "approved", "spent", "received"])
 
@@ -79,9 +88,9 @@ def test_stream_budget_gate_equals_batch(spark, small):
 def test_stream_running_metrics_equals_batch(spark, small):
     folder, files = split_files(f"{small}/model_outputs.parquet", ["scored_at", "unit_id"], 4)
     out = run_in_two_goes(spark, lambda f, o, c: S.stream_running_metrics(spark, f, o, c, max_files_per_trigger=1),
-                          folder, files)
-    same(rows(spark.read.parquet(out), ["unit_id"]), rows(M.running_accuracy_kappa_job(spark, small), ["unit_id"]),
-         ["line_id", "n", "correct", "accuracy", "kappa"])
+                          folder, shuffled(files))
+    got = read_ordered(spark, out, ["line_id"], S.RUNNING_SCHEMA)
+    same(rows(got, ["unit_id"]), rows(M.running_accuracy_kappa_job(spark, small), ["unit_id"]), ["line_id", "n", "correct", "accuracy", "kappa"])
 
 
 def test_stream_ingest_units_equals_dedupe(spark, small):
@@ -100,8 +109,8 @@ def test_stream_sliding_merits_equals_batch(spark, small):
     feats = A.features(spark, small)
     folder, files = split_files(f"{small}/units.parquet", ["loaded_at", "unit_id"], 4, 3)
     out = run_in_two_goes(spark, lambda f, o, c: S.stream_sliding_merits(spark, f, feats, o, c,
-                                                                         max_files_per_trigger=1), folder, files)
-    got = rows(spark.read.parquet(out), ["unit_id", "loaded_at"])
+                                                                         max_files_per_trigger=1), folder, shuffled(files))
+    got = rows(S.read_sliding_merits(spark, out), ["unit_id", "loaded_at"])
     want = rows(A.sliding_feature_merits_job(spark, small), ["unit_id", "loaded_at"])
     assert got.keys() == want.keys()
     for k in want:
@@ -116,8 +125,8 @@ def test_acquire_stream_equals_batch(spark, small):
     truth = read_named(spark, small, "unit_truth")
     folder, files = split_files(f"{small}/units.parquet", ["loaded_at", "unit_id"], 4, 3)
     out = run_in_two_goes(spark, lambda f, o, c: S.stream_acquire(spark, f, truth, feats, o, c,
-                                                                  max_files_per_trigger=1), folder, files)
-    got = rows(spark.read.parquet(out), ["unit_id", "loaded_at"])
+                                                                  max_files_per_trigger=1), folder, shuffled(files))
+    got = rows(S.read_acquired(spark, out, feats), ["unit_id", "loaded_at"])
     log, enriched = FB.acquire_with_feedback(spark, small, "row")
     same(got, rows(log, ["unit_id", "loaded_at"]),
          ["seq", "candidates", "approved", "n_acquired", "spent", "received", "threshold"])
@@ -129,25 +138,40 @@ def test_stream_running_minmax_equals_batch(spark, small):
     truth = read_named(spark, small, "unit_truth")
     folder, files = split_files(f"{small}/units.parquet", ["loaded_at", "unit_id"], 4)
     out = run_in_two_goes(spark, lambda f, o, c: S.stream_running_minmax(spark, f, truth, feats, o, c,
-                                                                         max_files_per_trigger=1), folder, files)
+                                                                         max_files_per_trigger=1), folder, shuffled(files))
     want_df = P.running_minmax_scale_job(spark, small)
-    same(rows(spark.read.parquet(out), ["unit_id", "loaded_at"]), rows(want_df, ["unit_id", "loaded_at"]),
+    same(rows(read_ordered(spark, out, ["line_id"], S.minmax_schema(feats)), ["unit_id", "loaded_at"]), rows(want_df, ["unit_id", "loaded_at"]),
          [c for c in want_df.columns if c not in ("unit_id", "loaded_at")])
 
 
-def test_late_file_rows_are_kept(spark, small):
-    """A file of earlier rows landing after later ones loses no row; repeats still count once."""
-    folder, files = split_files(f"{small}/purchase_requests.parquet", ["requested_at", "request_id"], 4, 5)
+def test_any_dealing_of_rows_in_small_chunks(spark):
+    """Rows dealt at random over micro-batches, with repeats, states every 7 rows and a repeated micro-batch."""
+    draw = random.Random(5)
+    made = [(k, 10 * t + k, float(draw.randint(-9, 9))) for k in range(3) for t in range(40 * (k + 1))]
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("at", T.LongType()), T.StructField("total", T.DoubleType()),
+                           T.StructField("seq", T.LongType())])
+
+    def step(key, part, state):
+        total = []
+        for v in part["v"]:
+            state = (state or 0.0) / 2 + v  # depends on the order
+            total.append(state)
+        return part[["k", "at", "seq"]].assign(total=total), state
+
     out = tempfile.mkdtemp(prefix="stream-out-")
-    ck = tempfile.mkdtemp(prefix="stream-ck-")
-    land(folder, [files[1]])
-    S.stream_budget_gate(spark, folder, out, ck, max_files_per_trigger=1)
-    land(folder, [files[0], files[2], files[3]])
-    S.stream_budget_gate(spark, folder, out, ck, max_files_per_trigger=1)
-    got = spark.read.parquet(out)
-    distinct = spark.read.parquet(f"{small}/purchase_requests.parquet").select("request_id").distinct().count()
-    assert got.count() == distinct
-    assert got.select("request_id").distinct().count() == distinct
+    run = OrderedRun(out, ["k"], ["at"], step, schema, chunk_rows=7)
+    late = draw.sample(made, len(made))
+    parts = [late[i::6] + late[:5] for i in range(6)] + [late[:9]]
+    for batch_id, part in enumerate(parts):
+        for _ in range(1 + (batch_id == 3)):
+            run(spark.createDataFrame(part, "k long, at long, v double"), batch_id)
+    want, seen = {}, {}
+    for k, at, v in sorted(made):
+        total, seq = seen.get(k, (0.0, 0))
+        want[k, at] = (total / 2 + v, seq)
+        seen[k] = (total / 2 + v, seq + 1)
+    got = read_ordered(spark, out, ["k"], schema).collect()
+    assert len(got) == len(want) and {(r.k, r.at): (r.total, r.seq) for r in got} == want
 
 
 def test_repeats_far_behind_count_once(spark, sf):
@@ -155,6 +179,6 @@ def test_repeats_far_behind_count_once(spark, sf):
     folder, files = split_files(f"{sf}/purchase_requests.parquet", ["requested_at", "request_id"], 3, 50)
     out = run_in_two_goes(spark, lambda f, o, c: S.stream_budget_gate(spark, f, o, c, max_files_per_trigger=1),
                           folder, files)
-    got, want = spark.read.parquet(out), B.simple_budget_gate_job(spark, sf)
+    got, want = read_ordered(spark, out, ["account_id"], S.REQUEST_GATE_SCHEMA), B.simple_budget_gate_job(spark, sf)
     assert got.count() == want.count()
     same(rows(got, ["request_id"]), rows(want, ["request_id"]), ["account_id", "t", "approved", "spent", "received"])
