@@ -32,6 +32,15 @@ def percentile_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return budget.percentile_gate(requests(spark, base_dir, staged=True), 0.2, 100)
 
 
+def threshold_from_spending_log_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The approval threshold that each account's spending under the percentile gate implies, row by row."""
+    stream = requests(spark, base_dir, staged=True)
+    decided = budget.percentile_gate(stream, 0.2, 100).select("request_id", "approved")
+    log = stream.select("request_id", "account_id", "t", "cost").join(decided, "request_id", "left")
+    return (budget.log_thresholds(log.withColumn("approved", F.coalesce("approved", F.lit(False))), ["account_id"], B)
+            .select("request_id", "account_id", "t", "spent", "used", "mean_cost", "threshold"))
+
+
 def ipf_budget_gate_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incremental percentile filter per account (b = 1, W = 200, penalty 16)."""
     return budget.ipf_budget_gate(requests(spark, base_dir), B, 200, 16.0)
@@ -144,6 +153,19 @@ SELECT request_id, account_id, t, CAST(count(*) OVER w AS INTEGER) AS n,
          AS approved
 FROM o WINDOW w AS (PARTITION BY account_id ORDER BY t ROWS BETWEEN 99 PRECEDING AND CURRENT ROW)"""
 
+THRESHOLD_FROM_SPENDING_LOG_SQL = f"""WITH {_REQUEST_STREAM_SQL},
+d AS ({PERCENTILE_GATE_SQL}),
+l AS (SELECT s.request_id, s.account_id, s.t, CASE WHEN d.approved THEN s.cost END AS paid FROM s LEFT JOIN d USING (request_id)),
+c AS (SELECT *, coalesce(sum(paid) OVER w, 0.0) AS spent, count(paid) OVER w AS bought FROM l WINDOW w AS (PARTITION BY account_id ORDER BY t)),
+m AS (SELECT account_id, bought, avg(paid) OVER (PARTITION BY account_id ORDER BY t ROWS BETWEEN 199 PRECEDING AND CURRENT ROW) AS mean_cost
+      FROM c WHERE paid IS NOT NULL),
+u AS (SELECT c.*, spent / (t + 1) AS used, mean_cost FROM c LEFT JOIN m USING (account_id, bought)),
+p AS (SELECT *, CASE WHEN mean_cost > 0 THEN 1.0 / mean_cost ELSE 0.0 END / CASE WHEN used > 0 THEN used ELSE 1.0 END AS basic FROM u)
+SELECT request_id, account_id, t, spent, used, mean_cost,
+       CASE WHEN mean_cost IS NULL THEN 0.2
+            ELSE greatest(0.0, least(1.0, CASE WHEN used > 1 THEN basic / (floor(16.0 * (used - 1)) + 2) ELSE basic END)) END AS threshold
+FROM p"""
+
 _IPF_CTE = f"""{_REQUEST_STREAM_SQL},
 st AS (
   SELECT account_id, t, request_id, is_offer, quality_gain AS gain, cost,

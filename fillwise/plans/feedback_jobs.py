@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 from ..catalog import Feature
 from ..operators import prep
 from ..operators.budget import IPFBudget, SimpleBudget
-from ..operators.feedback import FeedbackAcquirer, WindowScorer
+from ..operators.feedback import FeedbackAcquirer, ScoringWindow, WindowScorer
+from ..operators.information_gain import InformationGain
 from ..operators.keyed_scan import DEFAULT_CHUNK_ROWS, keyed_scan
 from ..operators.metrics import running_metrics
 from ..operators.sequence import running, with_sequence
@@ -50,26 +51,28 @@ def scan_input(stream: DataFrame, truth: DataFrame, feats: list[Feature]) -> Dat
 
 def run_feedback(stream: DataFrame, truth: DataFrame, feats: list[Feature], mode: str, k: int = K,
                  b: float = B, window: int = WINDOW, penalty: float = PENALTY, block_rows: int = BLOCK_ROWS,
-                 chunk_rows: int = DEFAULT_CHUNK_ROWS, strategy: str = "k-best", scorer: str | WindowScorer = "aed") -> DataFrame:
+                 chunk_rows: int = DEFAULT_CHUNK_ROWS, strategy: str = "k-best",
+                 scorer: str | WindowScorer | type[ScoringWindow] = "aed", digits: int | None = None) -> DataFrame:
     """Decision log of a feedback run (with the merits in force as JSON).
 
-    Any selection strategy can be used, and a function of the scoring window in place of AED.
+    Any selection strategy can be used, and in place of AED a function of the scoring window or a scorer with statistics
+    of its own.
     """
     policy = IPFBudget(b, window, penalty) if mode == "row" else SimpleBudget(b)
     step = FeedbackAcquirer(feats, policy, mode=mode, k=k, window=window, block_rows=block_rows, strategy=strategy,
-                            scorer=scorer)
+                            scorer=scorer, digits=digits)
     return keyed_scan(scan_input(stream, truth, feats), ["line_id"], "seq", step, FEEDBACK_SCHEMA,
                       name=f"acquire_{mode}", chunk_rows=chunk_rows)
 
 
 def acquire_with_feedback(spark: SparkSession, base_dir: str, mode: str, out_dir: str | None = None,
-                          stream: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Decision log and enriched rows of a feedback run, written below ``out_dir``."""
+                          stream: DataFrame | None = None, **options) -> tuple[DataFrame, DataFrame]:
+    """Decision log and enriched rows of a feedback run, written below ``out_dir``. ``options`` go to ``run_feedback``."""
     out_dir = out_dir or work_dir(spark, f"acquire_{mode}_feedback")
     feats = features(spark, base_dir)
     stream = stream if stream is not None else staged_stream(spark, base_dir)
     truth = read_named(spark, base_dir, "unit_truth")
-    log = run_feedback(stream, truth, feats, mode)
+    log = run_feedback(stream, truth, feats, mode, **options)
     log.write.mode("overwrite").parquet(f"{out_dir}/decisions")
     log = spark.read.parquet(f"{out_dir}/decisions")
     enriched = apply_acquisitions(stream, log, truth, feats)
@@ -90,6 +93,12 @@ def acquire_row_feedback_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return log.select(*DECISION_COLS, "threshold")
 
 
+def acquire_by_information_gain_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The row-by-row run with another scorer: buy the values that tell most about the defect class per unit of price."""
+    log, _ = acquire_with_feedback(spark, base_dir, "row", strategy="k-max-mean", scorer=InformationGain, digits=12)
+    return log.select(*DECISION_COLS, "threshold")
+
+
 def history(log: DataFrame, stream: DataFrame, outputs: DataFrame, feats: list[Feature],
             every: int = 10) -> DataFrame:
     """Samples of a run every ``every`` rows with budget totals, purchases, merits and

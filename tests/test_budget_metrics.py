@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from fillwise.plans import budget_jobs as B
@@ -9,6 +11,7 @@ CASES = [
     (B, "lane_budget_gate", B.LANE_BUDGET_GATE_SQL),
     (B, "percentile_gate", B.PERCENTILE_GATE_SQL),
     (B, "ipf_budget_gate", B.IPF_BUDGET_GATE_SQL),
+    (B, "threshold_from_spending_log", B.THRESHOLD_FROM_SPENDING_LOG_SQL),
     (B, "budget_ledger_daily", B.BUDGET_LEDGER_DAILY_SQL),
     (B, "budget_usage_summary", B.BUDGET_USAGE_SUMMARY_SQL),
     (M, "running_accuracy_kappa", M.RUNNING_ACCURACY_KAPPA_SQL),
@@ -39,3 +42,24 @@ def test_gates_do_not_depend_on_chunk_size(spark, data_dir):
         assert a.keys() == b.keys()
         for k in a:
             assert a[k].asDict() == b[k].asDict()
+
+
+def test_log_thresholds_match_the_rule_row_by_row(spark):
+    from fillwise.operators.budget import implied_threshold, log_thresholds
+    draw = random.Random(2)
+    log, want = [], {}
+    for account, price in ((1, 9), (2, 1), (3, 0), (4, None)):  # overspends, saves, pays nothing, never buys
+        spent, costs, share = 0.0, [], 0.2
+        for t in range(150):
+            approved = price is not None and draw.random() < 0.4
+            cost = draw.randint(0, 2 * price) / 2 if price else 0.0
+            if approved:
+                spent, costs = spent + cost, [*costs, cost][-7:]
+            if costs:
+                share = implied_threshold(1.5, spent, 1.5 * (t + 1), sum(costs) / len(costs), 4.0)
+            log.append((account, t, approved, cost))
+            want[account, t] = (spent, sum(costs) / len(costs) if costs else None, share)
+    got = log_thresholds(spark.createDataFrame(log, "k long, t long, approved boolean, cost double"), ["k"], 1.5, 7, 4.0, block_rows=20).collect()
+    assert len(got) == len(want)
+    for r in got:
+        assert (r.spent, r.mean_cost, r.threshold) == pytest.approx(want[r.k, r.t], abs=1e-12)

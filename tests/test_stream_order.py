@@ -1,5 +1,7 @@
 """Order-dependent jobs against brute-force Python on the smallest tables."""
 
+import math
+
 import pytest
 
 from fillwise.plans import acquire_jobs as A
@@ -46,7 +48,33 @@ def test_sliding_merits_do_not_depend_on_block_size(spark, small):
                 assert x == pytest.approx(y, rel=1e-9, abs=1e-12)
 
 
-def brute_row_feedback(base_dir, k=2, b=1.0, window=200, penalty=16.0):
+def information_gain(rows, prices):
+    """Merits of window rows (label, values by feature), from the definition."""
+    def entropy(labels):
+        return -sum(labels.count(c) / len(labels) * math.log2(labels.count(c) / len(labels)) for c in set(labels))
+
+    out = {}
+    for f, price in prices.items():
+        present = [(label, values[f]) for label, values in rows if values[f] is not None]
+        if f in brute.NUMERIC:
+            present = [(label, min(max(math.floor(10 * round(v, 12)), 0), 9)) for label, v in present]
+        if present:
+            groups = [[label for label, w in present if w == v] for v in {v for _, v in present}]
+            gain = entropy([label for label, _ in present]) - sum(len(g) / len(present) * entropy(g) for g in groups)
+            out[f] = max(round(gain / price if price > 0 else gain, 12), 0.0)
+    return out
+
+
+def beats_the_mean(missing, known, merits, pos, k):
+    quality, out = [merits[f] for f in known if f in merits], []
+    for f in sorted([f for f in missing if f in merits], key=lambda f: (-merits[f], pos[f])):
+        if len(out) < k and merits[f] > (round(sum(quality) / len(quality), 12) if quality else 0.0):
+            out.append(f)
+            quality.append(merits[f])
+    return out
+
+
+def brute_row_feedback(base_dir, k=2, b=1.0, window=200, penalty=16.0, score=brute.window_merits, pick=None, digits=15):
     import numpy as np
     cat = brute.catalog(base_dir)
     prices = {f: p for f, _, _, p in cat}
@@ -61,8 +89,10 @@ def brute_row_feedback(base_dir, k=2, b=1.0, window=200, penalty=16.0):
         for t, (r, (vals, lo, hi)) in enumerate(zip(rows, obs)):
             missing = [f for f in brute.FEATURES if vals[f] is None]
             if missing:
-                merits = brute.window_merits(win[-window:], prices)
+                merits = score(win[-window:], prices)
             cand = sorted([f for f in missing if f in merits], key=lambda f: (-round(merits[f], 12), pos[f]))[:k]
+            if pick:
+                cand = pick(missing, [f for f in brute.FEATURES if vals[f] is not None], merits, pos, k)
             approved = False
             gain = total = None
             if cand:
@@ -70,7 +100,7 @@ def brute_row_feedback(base_dir, k=2, b=1.0, window=200, penalty=16.0):
 
                 def q(names):
                     v = [merits[n] for n in names if n in merits]
-                    return sum(v) / len(v) if v else 0.0
+                    return round(sum(v) / len(v), digits) if v else 0.0
                 gain = q(known + cand) - q(known)
                 total = sum(cost[c] for c in cand)
                 gains = (gains + [gain])[-window:]
@@ -103,9 +133,12 @@ def brute_row_feedback(base_dir, k=2, b=1.0, window=200, penalty=16.0):
     return out
 
 
-def test_row_feedback_matches_brute_force(spark, small):
-    want = brute_row_feedback(small)
-    got = {(r["unit_id"], r["loaded_at"]): r for r in FB.acquire_row_feedback_job(spark, small).collect()}
+@pytest.mark.parametrize("job, options", [
+    (FB.acquire_row_feedback_job, {}),
+    (FB.acquire_by_information_gain_job, {"score": information_gain, "pick": beats_the_mean, "digits": 12})], ids=["aed", "information_gain"])
+def test_row_feedback_matches_brute_force(spark, small, job, options):
+    want = brute_row_feedback(small, **options)
+    got = {(r["unit_id"], r["loaded_at"]): r for r in job(spark, small).collect()}
     assert set(got) == set(want)
     for key, (t, cand, approved, spent, received, thr) in want.items():
         g = got[key]
