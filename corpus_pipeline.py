@@ -48,7 +48,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def cut_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Shards with equal row counts and mixtures; the copies of one document are numbered, which spreads them."""
     copies = Window.partitionBy("doc_id").orderBy("source")
-    return interleaved_shards(docs.withColumn("copy", F.row_number().over(copies)), SHARDS, row_key=("doc_id", "copy"))
+    numbered = docs.withColumn("_copy_number", F.row_number().over(copies))
+    return interleaved_shards(numbered, SHARDS, row_key=("doc_id", "_copy_number")).drop("_copy_number")
 
 
 STAGES = [
