@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from ..catalog import COST_STRATEGIES, Feature, feature_catalog, feature_costs, features_from_catalog
 from ..functions.columns import utc_day
 from ..operators import scoring
+from ..session import work_dir
+from ..sinks.merit_store import add_days, merits_after
 from ..sources import schemas
 from ..sources.tables import read_named, table_path
 
@@ -77,6 +79,17 @@ def approx_feature_merits_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return m.select("line_id", "feature", "merit")
 
 
+def nightly_feature_merits_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line's merits after each day on which it loaded units, from counts that are kept per load day.
+
+    A nightly run calls ``add_days`` and ``merits_after`` with the new day and a lasting folder.
+    """
+    units, _, feats = _inputs(spark, base_dir)
+    store = work_dir(spark, "merit_statistics")
+    add_days(store, units, feats)
+    return merits_after(spark, store, feats)
+
+
 def block_feature_merits_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merits per line and UTC day of measurement, to follow drift of class separation."""
     units, _, feats = _inputs(spark, base_dir)
