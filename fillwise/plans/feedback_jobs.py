@@ -18,6 +18,7 @@ from ..operators.feedback import FeedbackAcquirer, ScoringWindow, WindowScorer
 from ..operators.information_gain import InformationGain
 from ..operators.keyed_scan import DEFAULT_CHUNK_ROWS, keyed_scan
 from ..operators.metrics import running_metrics
+from ..operators.quantiles import grouped_median
 from ..operators.sequence import running, with_sequence
 from ..sinks.stage import stage
 from ..sources.tables import read_named
@@ -144,8 +145,9 @@ def merit_profile(hist: DataFrame, min_merit: float = 0.001, bins: int = 10) ->
     long = hist.select(F.explode("merits").alias("feature", "merit"))
     stats = (long.groupBy("feature")
              .agg(F.count(F.lit(1)).alias("samples"), F.min("merit").alias("min"),
-                  F.percentile("merit", 0.5).alias("median"), F.max("merit").alias("max"))
+                  F.max("merit").alias("max"))
              .where(F.col("max") > min_merit))
+    stats = stats.join(grouped_median(long, ["feature"], "merit"), "feature")
     width = (F.col("max") - F.col("min")) / F.lit(float(bins))
     b = F.when(F.col("max") == F.col("min"), F.lit(0)).otherwise(
         F.least(F.floor((F.col("merit") - F.col("min")) / width), F.lit(bins - 1))).cast("int")

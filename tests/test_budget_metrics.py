@@ -63,3 +63,28 @@ def test_log_thresholds_match_the_rule_row_by_row(spark):
     assert len(got) == len(want)
     for r in got:
         assert (r.spent, r.mean_cost, r.threshold) == pytest.approx(want[r.k, r.t], abs=1e-12)
+
+
+@pytest.mark.parametrize("cost, b", [(1.0, 1.0), (2.5, 1.0), (0.75, 0.125), (7.0, 0.5)])
+def test_equal_cost_gate_decides_like_the_scan(spark, cost, b):
+    from fillwise.operators.budget import equal_cost_gate, simple_budget_gate
+    draw = random.Random(int(10 * cost))
+    made = [(1000 * k + t, k, t, draw.random() < 0.2 + 0.3 * k, 1.0, cost) for k in range(3) for t in range(70)]
+    stream = spark.createDataFrame(made, "request_id long, account_id long, t long, is_offer boolean, quality_gain double, cost double")
+    want = {r.request_id: r for r in simple_budget_gate(stream, b).collect()}
+    got = equal_cost_gate(stream, cost, b, block_rows=9).collect()
+    offers = {i for i, _, _, is_offer, *_ in made if is_offer}
+    assert len(got) == len(want) and {r.approved for r in got if r.request_id in offers} == {True, False}
+    for r in got:
+        assert tuple(r) == pytest.approx(tuple(want[r.request_id]))
+
+
+def test_grouped_median_equals_numpy(spark):
+    import numpy as np
+    from fillwise.operators.quantiles import grouped_median
+    draw = np.random.default_rng(4)
+    groups = {"one": [3.0], "two": [1.0, 2.0], "same": [5.0] * 9, "wide": [*draw.normal(0, 1e6, 400), 1e-9, 2e-9, 1e15], "odd": draw.random(301),
+              "ties": draw.integers(0, 3, 200).astype(float)}
+    rows = [(k, float(v)) for k, values in groups.items() for v in values] + [("one", None), ("none", None)]
+    got = {r.k: r.median for r in grouped_median(spark.createDataFrame(rows, "k string, v double"), ["k"], "v", bins=5).collect()}
+    assert got == {k: np.median(v) for k, v in groups.items()}
