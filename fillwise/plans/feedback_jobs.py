@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..catalog import Feature
+from ..functions.columns import utc_day
 from ..operators import prep
 from ..operators.budget import IPFBudget, SimpleBudget
 from ..operators.feedback import FeedbackAcquirer, ScoringWindow, WindowScorer
@@ -100,6 +101,31 @@ def acquire_by_information_gain_job(spark: SparkSession, base_dir: str) -> DataF
     return log.select(*DECISION_COLS, "threshold")
 
 
+def spend_by_week(log: DataFrame, stream: DataFrame, b: float = B) -> DataFrame:
+    """Per line and week of measurement (from Monday, UTC): rows, offers, purchases, spending and the share of the budget used.
+
+    ``bought_by_feature`` counts purchases by feature, those of empty values too. A late row counts in the week it was measured.
+    """
+    week = ["line_id", "week_start"]
+    rows = log.join(stream.select("line_id", "seq", F.trunc(utc_day("observed_at"), "week").alias("week_start")), ["line_id", "seq"])
+    paid = F.when(F.col("approved"), F.col("total_cost"))
+    totals = rows.groupBy(*week).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count("candidates").alias("offers"), F.count_if("approved").alias("approved"),
+        F.sum("n_acquired").alias("bought"), F.coalesce(F.sum(paid), F.lit(0.0)).alias("spent"))
+    by_feature = (rows.where("approved").select(*week, F.explode("candidates").alias("feature")).groupBy(*week, "feature").agg(F.count(F.lit(1)).alias("n"))
+                  .groupBy(*week).agg(F.map_from_entries(F.collect_list(F.struct("feature", "n"))).alias("bought_by_feature")))
+    earned = F.lit(float(b)) * F.col("n_rows")
+    return totals.join(by_feature, week, "left").select(
+        *week, "n_rows", "offers", "approved", "bought", "spent", earned.alias("earned"), (F.col("spent") / earned).alias("budget_used"),
+        F.coalesce("bought_by_feature", F.create_map().cast("map<string,bigint>")).alias("bought_by_feature"))
+
+
+def acquisition_spend_by_week_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly spending and purchases of the row-by-row run, to see them follow the drift in defect cause."""
+    stream = staged_stream(spark, base_dir)
+    return spend_by_week(run_feedback(stream, read_named(spark, base_dir, "unit_truth"), features(spark, base_dir), "row"), stream)
+
+
 def history(log: DataFrame, stream: DataFrame, outputs: DataFrame, feats: list[Feature],
             every: int = 10) -> DataFrame:
     """Samples of a run every ``every`` rows with budget totals, purchases, merits and

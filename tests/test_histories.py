@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fillwise.catalog import features_from_catalog
 from fillwise.operators.metrics import metrics_state, metrics_update, metrics_values, running_metrics
-from fillwise.plans.feedback_jobs import history, merit_profile
+from fillwise.plans.feedback_jobs import history, merit_profile, spend_by_week
 from fillwise.plans.model_jobs import prequential_predict
 from fillwise.sources.tables import read_named
 
@@ -83,3 +83,13 @@ def test_predictions_do_not_depend_on_later_rows(spark, sf):
                .withColumn(category, F.when(F.col("late"), F.lit("a new level")).otherwise(F.col(category))).drop("late"))
     again = predictions(changed)
     assert all(again[u] == r for u, r in first.items() if r["block"] < blocks - 1)
+
+
+def test_spending_counts_in_the_week_of_measurement(spark):
+    days = ["2026-01-11 23:59:59", "2026-01-12 00:00:00", "2026-01-14 10:00:00", "2026-01-05 00:00:00"]  # Sunday, Monday, Wednesday, a late Monday
+    stream = spark.createDataFrame([(1, s, d) for s, d in enumerate(days)], "line_id long, seq long, d string").selectExpr(
+        "line_id", "seq", "to_timestamp(d) AS observed_at")
+    log = spark.createDataFrame([(1, 0, ["a", "b"], 3.0, True, 2), (1, 1, ["a"], 2.0, False, 0), (1, 2, None, None, False, 0), (1, 3, ["a"], 2.0, True, 1)],
+                                "line_id long, seq long, candidates array<string>, total_cost double, approved boolean, n_acquired int")
+    found = {str(r.week_start): tuple(r)[2:] for r in spend_by_week(log, stream, b=2.0).collect()}
+    assert found == {"2026-01-05": (2, 2, 2, 3, 5.0, 4.0, 1.25, {"a": 2, "b": 1}), "2026-01-12": (2, 1, 0, 0, 0.0, 4.0, 0.0, {})}

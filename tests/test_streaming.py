@@ -133,6 +133,13 @@ def test_acquire_stream_equals_batch(spark, small):
     same(got, rows(enriched, ["unit_id", "loaded_at"]), ["defect_class", *[f.name for f in feats]])
 
 
+def test_stream_enriched_units_equal_batch(spark, small):
+    _, enriched = FB.acquire_with_feedback(spark, small, "row")
+    got = S.stream_enriched_units_job(spark, small)
+    assert got.columns == enriched.columns
+    same(rows(got, ["unit_id", "loaded_at"]), rows(enriched, ["unit_id", "loaded_at"]), got.columns[2:])
+
+
 def test_stream_running_minmax_equals_batch(spark, small):
     feats = A.features(spark, small)
     truth = read_named(spark, small, "unit_truth")
