@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .words import mix, range_hashes, slices, text_bytes, word_spans
-from .workers import prepare_workers
+from ..sinks.stage import stage
+
+#: Parts of a notice's length in which places are measured; more than any notice has words.
+SCALE = 1 << 24
 
 #: SPDX identifier and the usual wording of a one-line notice.
 NOTICES = [
@@ -63,95 +63,93 @@ def known_texts() -> list[tuple[str, str]]:
     return NOTICES + HEADERS + [(f.stem, f.read_text("utf-8")) for f in files]
 
 
-def _plain(text: str) -> Column:
-    return F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " ")
-
-
-def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and line of every bigram, and where those of each text begin (one more entry than texts)."""
-    spans = word_spans(texts)
-    words = mix(range_hashes(mix(np.arange(256, dtype=np.uint64))[spans.raw], spans.begin, spans.end))
-    text = np.repeat(np.arange(len(texts)), np.diff(spans.first))
-    breaks = np.concatenate([[0], np.cumsum(spans.raw == 10)])
-    line = breaks[spans.begin] - breaks[text_bytes(texts)[1][text]]
-    inside = np.flatnonzero(text[1:] == text[:-1])
-    return mix(words[inside] * np.uint64(3) + words[inside + 1]), line[inside], np.searchsorted(text[inside], np.arange(len(texts) + 1))
-
-
-def _apart(runs: list[tuple], length: int) -> list[tuple]:
-    """The runs (begin, end, ...) of a text with ``length`` bigrams that overlap none kept before them."""
-    taken, kept = np.zeros(length, bool), []
-    for run in runs:
-        if not taken[run[0]:run[1]].any():
-            taken[run[0]:run[1]] = True
-            kept.append(run)
-    return kept
-
-
-def _runs(grams: np.ndarray, found: np.ndarray, m: int, longest: int, similarity: float) -> list[tuple[int, int, float, int]]:
-    """Begin, end, similarity and shared bigrams of the best separate runs of one text; ``found`` marks the known text's bigrams."""
-    places = np.flatnonzero(found)
-    near = np.searchsorted(places, places + longest) - np.arange(len(places))
-    starts = places[near >= similarity * m / (2 - similarity)]
-    if not len(starts):
-        return []
-    order = np.argsort(grams, kind="stable")
-    before = np.full(len(grams), -1)
-    same = grams[order[1:]] == grams[order[:-1]]
-    before[order[1:][same]] = order[:-1][same]
-    runs = []
-    for s in starts.tolist():
-        new = before[s:s + longest] < s
-        both = np.cumsum(new & found[s:s + longest])
-        dice = 2 * both / (np.cumsum(new) + m)
-        best = int(dice.argmax())
-        if dice[best] >= similarity:
-            runs.append((s, s + best + 1, float(dice[best]), int(both[best])))
-    return _apart(sorted(runs, key=lambda r: (-r[2], r[0])), len(grams))
+def _bigrams(text: str) -> Column:
+    """Line (from 0) and hash of every two neighbouring words of a text, in order; null for a null text."""
+    plain = f"regexp_replace(lower({text}), '[^\\\\p{{L}}\\\\p{{N}}\\n]+', ' ')"
+    words = f"""flatten(transform(split({plain}, '\\n'), (l, n) ->
+        transform(filter(split(l, ' '), w -> w <> ''), w -> struct(n AS line, w AS word))))"""
+    return F.expr(f"""transform(array({words}), w -> zip_with(slice(w, 1, greatest(size(w) - 1, 0)), slice(w, 2, greatest(size(w) - 1, 0)),
+        (a, b) -> struct(a.line AS line, xxhash64(a.word, b.word) AS gram, length(a.word) + length(b.word) AS letters)))[0]""")
+
+
+def _known_bigrams(notices: DataFrame, similarity: float) -> DataFrame:
+    """Each bigram of each notice: how often it is there (times), the notice's bigrams (size), and whether it is an anchor.
+
+    A run that is similar enough has ``need`` bigrams of the notice, so it has one of any ``size - need + 1`` of them.
+    The longest ones, which are rare in other texts, are the anchors.
+    """
+    whole = Window.partitionBy("notice")
+    return (notices.select("license_id", F.xxhash64("license_id", "notice").alias("notice"), F.explode(_bigrams("notice")).alias("b"))
+            .groupBy("license_id", "notice", "b.gram", "b.letters").agg(F.count(F.lit(1)).alias("times"))
+            .withColumn("size", F.sum("times").over(whole))
+            .withColumn("need", F.ceil(F.col("size") * (similarity / (2 - similarity)) - 1e-9))
+            .withColumn("anchor", F.sum("times").over(whole.orderBy(F.desc("letters"), "gram").rowsBetween(Window.unboundedPreceding, 0))
+                        - F.col("times") <= F.col("size") - F.col("need")).drop("letters"))
+
+
+def _best_ends(runs: DataFrame, hits: DataFrame, similarity: float, forward: bool) -> DataFrame:
+    """Move the other end of each run (row, notice, at) to where the run is most similar to its notice.
+
+    Returns row, notice, at (the end found), line, shared and similarity.
+    """
+    reach = F.floor(F.col("size") * ((2 - similarity) / similarity) + 1e-9) - 1
+    first, last = (F.col("at"), F.col("at") + reach) if forward else (F.greatest(F.col("at") - reach, F.lit(0)), F.col("at"))
+    runs = (runs.select("row", "notice", "at", first.alias("first"), last.alias("last"), "size")
+            .withColumn("stretch", F.explode(F.expr("sequence(first div size, last div size)"))).drop("size"))
+    run = Window.partitionBy("row", "notice", "at")
+    order = F.col("pos") if forward else -F.col("pos")
+    return (hits.join(runs, ["row", "notice", "stretch"]).where("pos BETWEEN first AND last")
+            .withColumn("nth", F.row_number().over(Window.partitionBy("row", "notice", "at", "gram").orderBy(order)))
+            .withColumn("shared", F.sum(F.expr("IF(nth <= times, 1, 0)")).over(run.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("similarity", F.expr("2 * shared / (abs(pos - at) + 1 + size)"))
+            .groupBy("row", "notice", "license_id", "size", F.col("at").alias("other"))
+            .agg(F.max_by(F.struct(F.col("pos").alias("at"), "line", "shared", "similarity"), F.struct("similarity", "shared")).alias("best"))
+            .select("row", "notice", "license_id", "size", "other", "best.*"))
 
 
 def license_notices(docs: DataFrame, notices: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Runs of words in ``docs`` (doc_id, text) that match one of ``notices`` (license_id, notice).
 
-    Case and punctuation are ignored. A run has at most (2 - similarity) / similarity times as many
-    bigrams as the notice, and reaches the Dice coefficient ``similarity`` over distinct ones. Of
+    Case and punctuation are ignored. The similarity of a run and a notice is the Dice coefficient of
+    their bigrams, each counted as often as it occurs, so a run has at most (2 - similarity) / similarity times as many
+    bigrams as the notice. In every stretch of a text as long as the notice, the place from which most of its
+    bigrams follow is tried; the run's end, then its beginning, move to where it is most similar. Of
     overlapping runs the one that shares most bigrams with its notice stays, then the more similar one,
     then the smaller license_id. Returns doc_id, line (from 0) where the run begins, license_id and
     similarity; a line on which several runs begin has a row for each license_id. Notices of one word, and null texts, match nothing.
-    Repeated rows are reported once, and other columns are ignored.
+    Repeated rows are reported once, very long texts are read whole, and other columns are ignored. The bigrams of
+    ``notices``, a table of some hundred texts, are sent to every task.
     """
-    prepare_workers(docs.sparkSession)
-    wanted = notices.select("license_id", _plain("notice").alias("text")).where("text IS NOT NULL").distinct().orderBy("license_id", "text").toArrow()
-    grams, _, first = _bigrams(wanted.column("text").combine_chunks())
-    known = np.unique(grams)
-    sets = [(name, np.isin(known, grams[a:b]), b - a) for name, a, b in zip(wanted.column("license_id").to_pylist(), first, first[1:]) if b > a]
-    shared = docs.sparkSession.sparkContext.broadcast((known, sets))
-
-    def run(batches):
-        known, sets = shared.value
-        for batch in batches:
-            for part in slices(batch):
-                grams, line, first = _bigrams(part.column("text"))
-                at = np.minimum(np.searchsorted(known, grams), max(len(known) - 1, 0))
-                hit = known[at] == grams if len(known) else np.zeros(len(grams), bool)
-                out = []
-                for i, (a, b) in enumerate(zip(first, first[1:])):
-                    if not hit[a:b].any():
-                        continue
-                    runs = []
-                    for name, members, size in sets:
-                        found = hit[a:b] & members[at[a:b]]
-                        m = int(members.sum())
-                        if found.sum() >= similarity * m / (2 - similarity):
-                            runs += [(*r, name) for r in _runs(grams[a:b], found, m, int(np.ceil(size * (2 - similarity) / similarity)), similarity)]
-                    out += [(i, int(line[a + r[0]]), r[4], r[2]) for r in _apart(sorted(runs, key=lambda r: (-r[3], -r[2], r[4])), b - a)]
-                row, place, name, dice = zip(*out) if out else ((), (), (), ())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(row, pa.int64())), pa.array(place, pa.int32()), pa.array(name, pa.string()),
-                                                  pa.array(dice, pa.float64())], ["doc_id", "line", "license_id", "similarity"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.select("doc_id", _plain("text").alias("text")).mapInArrow(run, f"doc_id {kind}, line int, license_id string, similarity double")
-    return found.groupBy("doc_id", "line", "license_id").agg(F.max("similarity").alias("similarity"))
+    known = stage(_known_bigrams(notices.where("notice IS NOT NULL").distinct(), similarity), "known-bigrams")
+    anchors = [r.gram for r in known.where("anchor").select("gram").distinct().collect()]
+    texts = (docs.select(F.struct("doc_id", F.xxhash64("text").alias("key")).alias("row"), _bigrams("text").alias("grams"))
+             .where(F.arrays_overlap(F.col("grams.gram"), F.lit(anchors) if anchors else F.expr("array(CAST(NULL AS BIGINT))"))))
+    found = (texts.select("row", F.posexplode("grams").alias("pos", "b")).select("row", F.col("pos").cast("long").alias("pos"), "b.line", "b.gram")
+             .join(F.broadcast(known.drop("anchor")), "gram"))
+    text = Window.partitionBy("row", "notice")
+    # Places in units of the notice's length, so that one frame fits notices of any length.
+    ahead = text.orderBy("scaled").rangeBetween(Window.unboundedPreceding, SCALE - 1)
+    hits = stage(found.repartition("row", "notice").distinct()
+                 .withColumn("stretch", F.expr("pos div size")).withColumn("scaled", F.expr(f"pos * {SCALE} div size"))
+                 .withColumn("follow", F.count(F.lit(1)).over(ahead) - F.row_number().over(text.orderBy("scaled")) + 1)
+                 .withColumn("most", F.max("follow").over(text)).where("most >= need"), "notice-bigrams")
+    starts = (hits.where("follow >= need").groupBy("row", "notice", "size", "stretch")
+              .agg(F.max_by("pos", F.struct("follow", -F.col("pos"))).alias("at")))
+    hits = hits.select("row", "notice", "license_id", "size", "stretch", "pos", "line", "gram", "times")
+    ends = _best_ends(starts, hits, similarity, True).select("row", "notice", "size", "at").distinct()
+    runs = (_best_ends(ends, hits, similarity, False).where(F.col("similarity") >= similarity)
+            .select("row", F.struct((-F.col("shared")).alias("shared"), (-F.col("similarity")).alias("similarity"), "license_id",
+                                    F.col("at").alias("begin"), F.col("other").alias("end"), "line").alias("run")))
+    # Runs that overlap, directly or through others, are settled together.
+    order = Window.partitionBy("row").orderBy("run.begin", "run.end", "run")
+    before = F.max("run.end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    groups = (runs.withColumn("new", F.when(F.col("run.begin") <= before, 0).otherwise(1))
+              .withColumn("group", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+              .groupBy("row", "group").agg(F.sort_array(F.collect_list("run")).alias("runs")))
+    kept = F.expr("""aggregate(runs, filter(runs, r -> false), (kept, r) ->
+        IF(exists(kept, k -> k.begin <= r.end AND r.begin <= k.end), kept, concat(kept, array(r))))""")
+    return (groups.select("row.doc_id", F.explode(kept).alias("run"))
+            .groupBy("doc_id", "run.line", "run.license_id").agg(F.max(-F.col("run.similarity")).alias("similarity")))
 
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:

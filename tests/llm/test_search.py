@@ -1,3 +1,5 @@
+import random
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -90,3 +92,35 @@ def test_licenses_over_several_lines_and_inside_long_ones(spark):
     found = {(r.doc_id, r.license_id) for r in got if r.similarity > 0.99}
     assert found >= {(1, "MIT"), (2, "Apache-2.0"), *[(10 + i, name) for i, name in enumerate(full)]}
     assert [r.line for r in got if r.doc_id == 1] == [1]
+
+
+def best_dice(words: list[str], notice: list[str]) -> float:
+    """Brute force: the similarity of the run that is most like the notice, over all runs."""
+    wanted, grams = Counter(zip(notice, notice[1:])), list(zip(words, words[1:]))
+    best = 0.0
+    for a in range(len(grams)):
+        left, shared = wanted.copy(), 0
+        for b in range(a, len(grams)):
+            if left[grams[b]]:
+                left[grams[b]] -= 1
+                shared += 1
+            best = max(best, 2 * shared / (b - a + 1 + wanted.total()))
+    return best
+
+
+def test_changed_notices_match_all_runs(spark):
+    draw = random.Random(5)
+    notice = "you may use copy and change this work for any purpose if you keep this note and the names of all who made this work".split()
+    texts = {}
+    for i in range(150):  # made-up texts: the notice with words lost, added and replaced, between some of its own words
+        copy = []
+        for word in notice:
+            change = draw.random() * 5 / (1 + i % 5)
+            copy += [] if change < 0.04 else [word, f"x{i}"] if change < 0.08 else [f"y{i}"] if change < 0.12 else [word]
+        around = [" ".join(draw.choice(notice + ["z", "\n"]) for _ in range(draw.randrange(12))) for _ in range(2)]
+        texts[i] = f"{around[0]} {' '.join(copy)} {around[1]}"
+    best = {i: best_dice(text.split(), notice) for i, text in texts.items()}
+    got = license_notices(rows(spark, list(texts.items()), "doc_id long, text string"), rows(spark, [("own", " ".join(notice))], "license_id string, notice string"))
+    found = {r.doc_id: r.similarity for r in got.collect()}
+    assert 20 < len(found) < 150 and set(found) == {i for i in texts if best[i] >= 0.8}
+    assert max(best[i] - found[i] for i in found) < 0.03 and min(best[i] - found[i] for i in found) > -1e-9
