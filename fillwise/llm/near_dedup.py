@@ -37,6 +37,9 @@ RUN = 3
 MARGIN = 0.25
 #: Counters that tell rare shingles from frequent ones. Shingles may share one: any order that all sets follow is right.
 COUNTERS = 1 << 17
+#: 64-bit words in the parity map of a set.
+PARITY_WORDS = 16
+PARITIES = [f"parity_{i}" for i in range(PARITY_WORDS)]
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> list[np.ndarray]:
@@ -104,10 +107,19 @@ def shingle_counts(docs: DataFrame, shingle: int) -> np.ndarray:
     return counts
 
 
+def parity_map(shingles: np.ndarray) -> np.ndarray:
+    """One bit for each remainder of the hashes: whether an odd number of shingles has it.
+
+    A shingle that only one of two sets holds turns one bit, so the maps never differ in more bits than the sets in shingles.
+    """
+    odd = np.bincount((shingles % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def rarest_shingles(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The rarest shingles of each row of ``docs`` (doc_id, component_id, text): every linked set shares one of them.
 
-    ``size`` is the size of the set, and ``rest`` how much of it is at least as frequent as this shingle.
+    ``size`` is the size of the set, and ``rest`` how much of it is at least as frequent as this shingle. Each row has the parity map of its set.
     """
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, shingle))
 
@@ -120,24 +132,29 @@ def rarest_shingles(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
                 first = [s[np.lexsort((s, counts.value[s % np.uint64(COUNTERS)]))[:n]] for s, n in zip(sets, taken)]
                 row = np.repeat(np.arange(len(sets)), taken)
                 place = np.concatenate([np.empty(0, np.int64), *[np.arange(n) for n in taken]])
+                parity = np.array([parity_map(s) for s in sets]).T[:, row]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.concatenate([np.empty(0, np.uint64), *first]).view(np.int64)), part.column("doc_id").take(pa.array(row)),
-                    part.column("component_id").take(pa.array(row)), pa.array(size[row]), pa.array(size[row] - place)],
-                    ["shingle", "doc_id", "component_id", "size", "rest"])
+                    part.column("component_id").take(pa.array(row)), pa.array(size[row]), pa.array(size[row] - place), *map(pa.array, parity)],
+                    ["shingle", "doc_id", "component_id", "size", "rest", *PARITIES])
 
-    return docs.select("doc_id", "component_id", "text").mapInArrow(run, "shingle long, doc_id long, component_id long, size long, rest long")
+    return docs.select("doc_id", "component_id", "text").mapInArrow(
+        run, ", ".join(f"{c} long" for c in ("shingle", "doc_id", "component_id", "size", "rest", *PARITIES)))
 
 
 def pairs_across(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Pairs (u, v) of ``docs`` (doc_id, component_id, text) in different components that can reach ``percent``."""
     rare = stage(rarest_shingles(docs, shingle, percent), "rare-shingles")
+    maps = rare.where("rest = size").select("doc_id", *PARITIES)
     mixed = rare.groupBy("shingle").agg(F.min("component_id").alias("main"), F.max("component_id").alias("h")).where("main < h")
-    rare = stage(rare.join(mixed.drop("h"), "shingle"), "mixed-shingles")
-    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component_id", "size", "rest")])
+    rare = stage(rare.drop(*PARITIES).join(mixed.drop("h"), "shingle").join(maps, "doc_id"), "mixed-shingles")
+    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "component_id", "size", "rest", *PARITIES)])
+    differ = F.expr(" + ".join(f"bit_count({c} ^ other_{c})" for c in PARITIES))
     # The component that holds most copies is usually the one with the smallest document; its members are not compared with each other.
     return (rare.where("component_id <> main").join(other, "shingle").where(
         (F.col("component_id") != F.col("other_component_id"))
-        & ((100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("size") + F.col("other_size"))))
+        & ((100 + percent) * F.least("rest", "other_rest") >= percent * (F.col("size") + F.col("other_size")))
+        & ((100 + percent) * differ <= (100 - percent) * (F.col("size") + F.col("other_size"))))
         .select(F.least("doc_id", "other_doc_id").alias("u"), F.greatest("doc_id", "other_doc_id").alias("v")).distinct())
 
 
