@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import functools
 import math
-from collections import Counter
 
 from .feedback import ScoringWindow
 
@@ -17,10 +17,15 @@ def _counted(value, kind: str):
     return min(max(math.floor(NUMBER_VALUES * round(value, 12)), 0), NUMBER_VALUES - 1)
 
 
+@functools.cache
+def _weight(n: int) -> float:
+    return n * math.log2(n)
+
+
 def _bits(counts) -> float:
     """n times the entropy of n things that fall into groups of these sizes."""
     n = sum(counts)
-    return n * math.log2(n) - sum(c * math.log2(c) for c in counts) if n else 0.0
+    return _weight(n) - sum([_weight(c) for c in counts]) if len(counts) > 1 else 0.0
 
 
 class InformationGain(ScoringWindow):
@@ -28,30 +33,56 @@ class InformationGain(ScoringWindow):
 
     A merit is the entropy of the class minus its mean entropy given the value, over the rows where the feature is
     present, divided by the price where that is above 0. It is rounded to 12 decimals and never negative.
+    A group's entropy, and a merit, is kept until a value enters or leaves. Counts are whole numbers, so they stay exact.
     """
 
     def clear(self) -> None:
-        self.classes = {f.name: Counter() for f in self.features}
-        self.by_value = {f.name: {} for f in self.features}
+        self.kinds = [f.kind for f in self.features]
+        self.classes: list[dict] = [{} for _ in self.features]
+        self.by_value: list[dict] = [{} for _ in self.features]
+        self.given: list[dict] = [{} for _ in self.features]
+        self.changed: list[set] = [set() for _ in self.features]
+        self.kept: list[float | None] = [None] * len(self.features)
+
+    def recount(self) -> None:
+        pass
 
     def count(self, label, values, sign: int) -> None:
-        for f, value in zip(self.features, values):
+        for i, value in enumerate(values):
             if value is None:
                 continue
-            value = _counted(value, f.kind)
-            for counts in (self.classes[f.name], self.by_value[f.name].setdefault(value, Counter())):
-                counts[label] += sign
-                if not counts[label]:
+            value = _counted(value, self.kinds[i])
+            self.changed[i].add(value)
+            groups = self.by_value[i]
+            if value not in groups:
+                groups[value] = {}
+            for counts in (self.classes[i], groups[value]):
+                n = counts.get(label, 0) + sign
+                if n:
+                    counts[label] = n
+                else:
                     del counts[label]
-            if not self.by_value[f.name][value]:
-                del self.by_value[f.name][value]
+            if not groups[value]:
+                del groups[value]
+
+    def _merit(self, i: int, cost: float) -> float | None:
+        given, groups, classes = self.given[i], self.by_value[i], self.classes[i]
+        for value in self.changed[i]:
+            if value in groups:
+                given[value] = _bits(groups[value].values())
+            else:
+                given.pop(value, None)
+        if not classes:
+            return None
+        gain = (_bits(classes.values()) - math.fsum(given.values())) / sum(classes.values())
+        return max(round(gain / cost if cost > 0 else gain, 12), 0.0)
 
     def merits(self) -> dict[str, float]:
         out = {}
-        for f in self.features:
-            classes = self.classes[f.name]
-            if classes:
-                given = sum(_bits(counts.values()) for counts in self.by_value[f.name].values())
-                gain = (_bits(classes.values()) - given) / sum(classes.values())
-                out[f.name] = max(round(gain / f.cost if f.cost > 0 else gain, 12), 0.0)
+        for i, f in enumerate(self.features):
+            if self.changed[i]:
+                self.kept[i] = self._merit(i, f.cost)
+                self.changed[i].clear()
+            if self.kept[i] is not None:
+                out[f.name] = self.kept[i]
         return out
