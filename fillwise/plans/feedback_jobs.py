@@ -1,8 +1,7 @@
 """Acquisition runs with feedback: block-refreshed merits, or the row-by-row run.
 
 Both walk each line in order with a keyed scan (lines in parallel, bounded state
-per line); the parallel parts (ordering, scaling, pairing with the audited
-values) are ordinary Spark plans before it.
+per line); the parallel parts (ordering, pairing with the audited values) are ordinary Spark plans before it.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from ..catalog import Feature
 from ..functions.columns import utc_day
 from ..operators import prep
 from ..operators.budget import IPFBudget, SimpleBudget
-from ..operators.feedback import FeedbackAcquirer, ScoringWindow, WindowScorer
+from ..operators.feedback import FeedbackAcquirer, ScoringWindow, WindowScorer, scaled_feedback_step
 from ..operators.information_gain import InformationGain
 from ..operators.keyed_scan import DEFAULT_CHUNK_ROWS, keyed_scan
 from ..operators.metrics import running_metrics
@@ -45,26 +44,21 @@ DECISION_COLS = ["unit_id", "loaded_at", "line_id", "seq", "candidates", "total_
                  "n_acquired", "spent", "received"]
 
 
-def scan_input(stream: DataFrame, truth: DataFrame, feats: list[Feature]) -> DataFrame:
-    """Stream rows paired with audited values, numeric ones scaled by running observed bounds."""
-    paired = prep.pair_with_truth(stream, truth, feats)
-    return prep.running_minmax(paired, feats, keep_categorical=True)
-
-
 def run_feedback(stream: DataFrame, truth: DataFrame, feats: list[Feature], mode: str, k: int = K,
                  b: float = B, window: int = WINDOW, penalty: float = PENALTY, block_rows: int = BLOCK_ROWS,
                  chunk_rows: int = DEFAULT_CHUNK_ROWS, strategy: str = "k-best",
-                 scorer: str | WindowScorer | type[ScoringWindow] = "aed", digits: int | None = None) -> DataFrame:
-    """Decision log of a feedback run (with the merits in force as JSON).
+                 scorer: str | WindowScorer | type[ScoringWindow] = "aed", digits: int | None = None,
+                 merits_every: int = 1) -> DataFrame:
+    """Decision log of a feedback run (with the merits in force as JSON, at every ``merits_every``-th row; 0: nowhere).
 
     Any selection strategy can be used, and in place of AED a function of the scoring window or a scorer with statistics
     of its own.
     """
     policy = IPFBudget(b, window, penalty) if mode == "row" else SimpleBudget(b)
     step = FeedbackAcquirer(feats, policy, mode=mode, k=k, window=window, block_rows=block_rows, strategy=strategy,
-                            scorer=scorer, digits=digits)
-    return keyed_scan(scan_input(stream, truth, feats), ["line_id"], "seq", step, FEEDBACK_SCHEMA,
-                      name=f"acquire_{mode}", chunk_rows=chunk_rows)
+                            scorer=scorer, digits=digits, merits_every=merits_every)
+    return keyed_scan(prep.pair_with_truth(stream, truth, feats).drop("has_truth"), ["line_id"], "seq", scaled_feedback_step(feats, step),
+                      FEEDBACK_SCHEMA, name=f"acquire_{mode}", chunk_rows=chunk_rows)
 
 
 def acquire_with_feedback(spark: SparkSession, base_dir: str, mode: str, out_dir: str | None = None,
@@ -84,20 +78,21 @@ def acquire_with_feedback(spark: SparkSession, base_dir: str, mode: str, out_dir
 
 def acquire_block_feedback_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Buying values per line with merits refreshed every 1,000 rows from what was bought."""
-    log, _ = acquire_with_feedback(spark, base_dir, "block")
+    log, _ = acquire_with_feedback(spark, base_dir, "block", merits_every=0)
     return log.select(*DECISION_COLS)
 
 
 def acquire_row_feedback_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The row-by-row acquisition run per line: purchases feed the next row's merits and
     the incremental percentile filter's threshold."""
-    log, _ = acquire_with_feedback(spark, base_dir, "row")
+    log, _ = acquire_with_feedback(spark, base_dir, "row", merits_every=0)
     return log.select(*DECISION_COLS, "threshold")
 
 
 def acquire_by_information_gain_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The row-by-row run with another scorer: buy the values that tell most about the defect class per unit of price."""
-    log, _ = acquire_with_feedback(spark, base_dir, "row", strategy="k-max-mean", scorer=InformationGain, digits=12)
+    log, _ = acquire_with_feedback(spark, base_dir, "row", strategy="k-max-mean", scorer=InformationGain, digits=12,
+                                   merits_every=0)
     return log.select(*DECISION_COLS, "threshold")
 
 
@@ -123,7 +118,7 @@ def spend_by_week(log: DataFrame, stream: DataFrame, b: float = B) -> DataFrame:
 def acquisition_spend_by_week_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weekly spending and purchases of the row-by-row run, to see them follow the drift in defect cause."""
     stream = staged_stream(spark, base_dir)
-    return spend_by_week(run_feedback(stream, read_named(spark, base_dir, "unit_truth"), features(spark, base_dir), "row"), stream)
+    return spend_by_week(run_feedback(stream, read_named(spark, base_dir, "unit_truth"), features(spark, base_dir), "row", merits_every=0), stream)
 
 
 def history(log: DataFrame, stream: DataFrame, outputs: DataFrame, feats: list[Feature],
@@ -158,7 +153,7 @@ def acquisition_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every tenth row of the row-feedback run per line, written as a history table."""
     out_dir = work_dir(spark, "acquisition_history")
     stream = staged_stream(spark, base_dir)
-    log, _ = acquire_with_feedback(spark, base_dir, "row", out_dir, stream)
+    log, _ = acquire_with_feedback(spark, base_dir, "row", out_dir, stream, merits_every=10)
     feats = features(spark, base_dir)
     h = history(log, stream, read_named(spark, base_dir, "model_outputs"), feats)
     h.write.mode("overwrite").parquet(f"{out_dir}/history")

@@ -46,7 +46,7 @@ def acquisition_payoff_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     feats, stream = features(spark, base_dir), staged_stream(spark, base_dir)
     truth = read_named(spark, base_dir, "unit_truth")
-    log = run_feedback(stream, truth, feats, "row")
+    log = run_feedback(stream, truth, feats, "row", merits_every=0)
     rows = stage(unit_versions(stage(prep.pair_with_truth(stream, truth, feats), "paired"), log, feats), "unit_versions")
     texts = [f.name for f in feats if f.kind == "categorical"]
     levels = levels_of(rows, texts)

@@ -51,7 +51,7 @@ def wasted_purchases(log: DataFrame, stream: DataFrame, truth: DataFrame, feats:
 def wasted_purchases_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Money that the row-by-row run spent on values that were empty, known already or free later."""
     stream, truth, feats = staged_stream(spark, base_dir), read_named(spark, base_dir, "unit_truth"), features(spark, base_dir)
-    return wasted_purchases(run_feedback(stream, truth, feats, "row"), stream, truth, feats)
+    return wasted_purchases(run_feedback(stream, truth, feats, "row", merits_every=0), stream, truth, feats)
 
 
 #: Offers whose gain per unit of cost agrees to about a thousandth share a grade.
