@@ -29,7 +29,7 @@ def features(spark: SparkSession, base_dir: str) -> list[Feature]:
 
 
 def staged_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return stage(unit_stream(read_named(spark, base_dir, "units")), "unit_stream")
+    return stage(unit_stream(read_named(spark, base_dir, "units").drop("note")), "unit_stream")
 
 
 def observed_merits(stream: DataFrame, feats: list[Feature]) -> DataFrame:
@@ -132,11 +132,11 @@ def decide_no_feedback(rows: DataFrame, feats: list[Feature], strategy: str = ST
 def apply_acquisitions(stream: DataFrame, decisions: DataFrame, truth: DataFrame, feats: list[Feature]) -> DataFrame:
     """Enriched rows: approved candidates take their audited value (even NULL), all or none."""
     t = truth.select("unit_id", *[F.col(f.name).alias(f"_t_{f.name}") for f in feats])
-    d = (stream.join(decisions.select("line_id", "seq", "approved", "candidates"), ["line_id", "seq"], "left")
-         .join(t, "unit_id", "left"))
-    bought = F.when(F.coalesce(F.col("approved"), F.lit(False)), F.col("candidates")).otherwise(
-        F.array().cast("array<string>"))
-    d = d.withColumn("bought", bought)
+    paid = decisions.where("approved").select("line_id", "seq", "unit_id", F.col("candidates").alias("bought")).join(t, "unit_id", "left")
+    # Only bought values travel to the stream's rows.
+    paid = paid.select("line_id", "seq", "bought", *[F.when(F.array_contains("bought", f.name), F.col(f"_t_{f.name}")).alias(f"_t_{f.name}")
+                                                     for f in feats])
+    d = stream.join(paid, ["line_id", "seq"], "left").withColumn("bought", F.coalesce("bought", F.array().cast("array<string>")))
     cols = []
     for f in feats:
         take = F.array_contains("bought", f.name) & F.col(f.name).isNull()
