@@ -18,7 +18,7 @@ import pyarrow as pa
 from .words import mix, range_hashes, text_bytes
 
 #: Distinct words that a worker remembers before it starts anew, in about 50 bytes each.
-REMEMBERED = 2_000_000
+REMEMBERED = 400_000
 LONG_WORD = 256
 
 SPACE = 0x20

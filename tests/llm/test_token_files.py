@@ -2,11 +2,13 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from fillwise.llm.huffman import Coder, code_lengths
 from fillwise.llm.token_files import document_token_files, read_token_files, write_token_files
+from fillwise.llm.word_tokens import WordEncoder
 from fillwise.session import work_dir
 
 from .texts import rows
@@ -63,3 +65,13 @@ def test_checksums_of_a_whole_table(spark, sf):
         assert tuple(got.pop(doc.doc_id)) == (doc.doc_id, start, len(ids), zlib.crc32(ids.tobytes()))
         start += len(ids)
     assert not got
+
+
+def test_remembered_words_take_little_memory():
+    """Rare words come in without end; a worker forgets them before they take much of its memory."""
+    one_each = WordEncoder(lambda words: (np.zeros(len(words), np.int64), np.ones(len(words), np.int64)))
+    most = 0
+    for start in range(0, 1_500_000, 50_000):
+        one_each.lookup(pa.array([f" {i}" for i in range(start, start + 50_000)], pa.large_string()))
+        most = max(most, sum(x.nbytes for x in (one_each.hashes, one_each.numbers, one_each.checks.room, one_each.starts.room, one_each.ids.room)))
+    assert most < 32_000_000
