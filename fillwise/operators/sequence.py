@@ -53,17 +53,23 @@ def bucket_seconds_for(df: DataFrame, keys: list[str], order_col: str,
 
 
 def with_sequence(df: DataFrame, keys: list[str], order_cols: list[str], seq_col: str = "seq",
-                  bucket_seconds: int | None = None, count_keys: list[str] | None = None) -> DataFrame:
+                  bucket_seconds: int | None = None, count_keys: list[str] | None = None,
+                  distinct_on: list[str] | None = None) -> DataFrame:
     """Add a dense 0-based position per key in ``order_cols`` order (which must be total).
 
     ``bucket_seconds`` (the time slice of the first order column) defaults to a width
     sized from the data so that buckets stay bounded. ``count_keys``, when the rows are
-    unique on them, lets the bucket counts read only those narrow columns.
+    unique on them, lets the bucket counts read only those narrow columns. Rows of a key that agree on
+    ``distinct_on``, which must hold the first order column, are copies, and one of them stays. They lie in
+    one bucket, so whole rows are moved once, for dropping copies and numbering alike.
     """
     if bucket_seconds is None:
         bucket_seconds = bucket_seconds_for(df, keys, order_cols[0])
     d = df.withColumn("_bkt", _bucket(df, order_cols[0], bucket_seconds))
     narrow = d.select(*keys, "_bkt", *(count_keys or []))
+    if distinct_on:
+        narrow = d.select(*keys, "_bkt", *distinct_on).distinct()
+        d = d.repartition(*keys, "_bkt").dropDuplicates([*keys, "_bkt", *distinct_on])
     counts = narrow.groupBy(*keys, "_bkt").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*keys, "_bkt", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
@@ -99,17 +105,16 @@ def running(df: DataFrame, keys: list[str], seq_col: str, specs: list[tuple[str,
     d = df.withColumn("_blk", F.floor(F.col(seq_col) / F.lit(block_rows)).cast("long"))
     per_block = d.groupBy(*keys, "_blk").agg(*[_BLOCK_AGG[fn](e).alias(f"_b_{n}") for n, fn, e in specs])
     earlier = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_block.select(*keys, "_blk", *[_CARRY[fn](f"_b_{n}").over(earlier).alias(f"_c_{n}")
-                                              for n, fn, _ in specs])
-    end = 0 if inclusive else -1
-    inside = Window.partitionBy(*keys, "_blk").orderBy(seq_col).rowsBetween(Window.unboundedPreceding, end)
-    carry = carry.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_blk",
-                         *[F.col(f"_c_{n}") for n, _, _ in specs]).withColumnRenamed("_blk", "_kb")
-    cond = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)] + [F.col("_blk") == F.col("_kb")]
-    d = d.join(carry, cond).drop(*[f"_k{i}" for i in range(len(keys))], "_kb")
-    d = d.select("*", *[_combine(fn, F.col(f"_c_{n}"), _BLOCK_AGG[fn](e).over(inside)).alias(n)
+    carry = per_block.select(*keys, "_blk", F.lit(True).alias("_carry"),
+                             *[_CARRY[fn](f"_b_{n}").over(earlier).alias(f"_c_{n}") for n, fn, _ in specs])
+    # The carry goes in as the first row of its block, so whole rows are moved once, for the window.
+    d = d.withColumn("_carry", F.lit(False)).unionByName(carry, allowMissingColumns=True)
+    inside = (Window.partitionBy(*keys, "_blk").orderBy(F.desc("_carry"), seq_col)
+              .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    own = ~F.col("_carry")
+    d = d.select("*", *[_combine(fn, F.first(f"_c_{n}").over(inside), _BLOCK_AGG[fn](F.when(own, e)).over(inside)).alias(n)
                         for n, fn, e in specs])
-    return d.drop("_blk", *[f"_c_{n}" for n, _, _ in specs])
+    return d.where(own).drop("_blk", "_carry", *[f"_c_{n}" for n, _, _ in specs])
 
 
 def with_halo(df: DataFrame, seq_col: str, block_rows: int, halo_rows: int) -> DataFrame:

@@ -33,8 +33,8 @@ def staged_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def observed_merits(stream: DataFrame, feats: list[Feature]) -> DataFrame:
-    """Sliding-window merits of every stream row over observed values (staged)."""
-    return stage(sliding.sliding_merits(sliding.scale_observed(stream, feats), feats), "sliding_merits")
+    """Sliding-window merits of every stream row over observed values."""
+    return sliding.sliding_merits(sliding.scale_observed(stream, feats), feats)
 
 
 def sliding_feature_merits_job(spark: SparkSession, base_dir: str) -> DataFrame:
