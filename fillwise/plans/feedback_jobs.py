@@ -58,7 +58,8 @@ def run_feedback(stream: DataFrame, truth: DataFrame, feats: list[Feature], mode
     step = FeedbackAcquirer(feats, policy, mode=mode, k=k, window=window, block_rows=block_rows, strategy=strategy,
                             scorer=scorer, digits=digits, merits_every=merits_every)
     return keyed_scan(prep.pair_with_truth(stream, truth, feats).drop("has_truth"), ["line_id"], "seq", scaled_feedback_step(feats, step),
-                      FEEDBACK_SCHEMA, name=f"acquire_{mode}", chunk_rows=chunk_rows)
+                      FEEDBACK_SCHEMA, name=f"acquire_{mode}", chunk_rows=chunk_rows,
+                      lengths=stream.groupBy("line_id").agg(F.count(F.lit(1)).alias("n")))
 
 
 def acquire_with_feedback(spark: SparkSession, base_dir: str, mode: str, out_dir: str | None = None,

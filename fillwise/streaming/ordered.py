@@ -105,7 +105,8 @@ class OrderedRun:
         rows = with_sequence(rows, self.keys, self.order_cols, "_pos")
         schema = T.StructType([*self.out_schema.fields, T.StructField("_seq", T.LongType())])
         decided = keyed_scan(rows, self.keys, "_pos", self.step, schema, "ordered", self.chunk_rows,
-                             start=starts.where(F.col(STATE_COL).isNotNull()).select(*self.keys, STATE_COL), with_state=True)
+                             start=starts.where(F.col(STATE_COL).isNotNull()).select(*self.keys, STATE_COL), with_state=True,
+                             lengths=fresh.groupBy(*self.keys).agg(F.count(F.lit(1)).alias("n")))
         self._write(decided.drop(STATE_COL), "decisions", batch_id)
         last = F.from_json(F.get_json_object(STATE_COL, "$.last"), "array<long>")
         self._write(decided.where(F.col(STATE_COL).isNotNull()).select(*self.keys, "_seq", last.alias("_last"), STATE_COL), "states", batch_id)
