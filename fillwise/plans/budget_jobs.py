@@ -16,8 +16,8 @@ B = 1.0
 
 
 def requests(spark: SparkSession, base_dir: str, staged: bool = False) -> DataFrame:
-    """The ordered request stream; staged when a job reads it more than once (a budget
-    gate's keyed scan writes its own input, so a single gate needs no extra stage)."""
+    """The ordered request stream; staged when a job reads it more than once (a single
+    budget gate reads it once)."""
     d = request_stream(read_named(spark, base_dir, "purchase_requests"))
     return stage(d, "request_stream") if staged else d
 
