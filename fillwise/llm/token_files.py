@@ -30,6 +30,8 @@ from .words import slices
 from .workers import prepare_workers
 
 BLOCK_IDS = 200_000
+#: Distinct words that a worker remembers, in about 50 bytes each: one vocabulary leaves room for many.
+REMEMBERED = 2_000_000
 IDS = np.dtype("<u4")
 
 
@@ -39,7 +41,7 @@ def encoded_documents(docs: DataFrame, vocabulary: str, end_id: int) -> DataFram
     Each task adds a row that has only ``counts``, how often each id occurs in the task, packed.
     """
     def run(batches):
-        encoder, total = byte_bpe(vocabulary, False), np.zeros(0, np.int64)
+        encoder, total = byte_bpe(vocabulary, False, REMEMBERED), np.zeros(0, np.int64)
         for batch in batches:
             for part in slices(batch):
                 words = distinct_words(part.column("text"))

@@ -141,7 +141,7 @@ class WordEncoder:
 
 
 @cache
-def byte_bpe(path: str, plain_specials: bool) -> WordEncoder:
+def byte_bpe(path: str, plain_specials: bool, remembered: int = REMEMBERED) -> WordEncoder:
     """The encoder of the byte-level vocabulary at ``path``, one for all tasks of a Python worker.
 
     ``plain_specials`` reads the special tokens' strings in a text as ordinary text. New words
@@ -171,7 +171,7 @@ def byte_bpe(path: str, plain_specials: bool) -> WordEncoder:
             ids, counts = ids[gather(starts[order], counts[order])], counts[order]
         return ids, counts
 
-    return WordEncoder(encode)
+    return WordEncoder(encode, remembered)
 
 
 @cache

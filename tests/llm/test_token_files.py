@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fillwise.llm.huffman import Coder, code_lengths
-from fillwise.llm.token_files import document_token_files, read_token_files, write_token_files
+from fillwise.llm.token_files import REMEMBERED, document_token_files, read_token_files, write_token_files
 from fillwise.llm.word_tokens import WordEncoder
 from fillwise.session import work_dir
 
@@ -75,3 +75,16 @@ def test_remembered_words_take_little_memory():
         one_each.lookup(pa.array([f" {i}" for i in range(start, start + 50_000)], pa.large_string()))
         most = max(most, sum(x.nbytes for x in (one_each.hashes, one_each.numbers, one_each.checks.room, one_each.starts.room, one_each.ids.room)))
     assert most < 32_000_000
+
+
+def test_a_million_words_are_encoded_once_for_token_files():
+    encoded = []
+
+    def one_each(words):
+        encoded.append(len(words))
+        return np.zeros(len(words), np.int64), np.ones(len(words), np.int64)
+
+    encoder = WordEncoder(one_each, REMEMBERED)
+    for start in [*range(0, 1_000_000, 100_000)] * 2:
+        encoder.lookup(pa.array([f" {i}" for i in range(start, start + 100_000)], pa.large_string()))
+    assert sum(encoded) == 1_000_000
