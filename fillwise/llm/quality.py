@@ -28,18 +28,31 @@ TEXT_FEATURES = BYTE_PAIRS + 1
 PRIOR_PAIRS = 60
 #: Documents below this score are rejected. Low, because rejecting a clean document costs more than keeping a bad one.
 KEPT_FROM = 0.1
+#: Byte pairs counted at once; while that is done they take some thirty times their size.
+PAIRS_AT_ONCE = 100_000
 SOURCE_FEATURES = 64
 METADATA = ("source", "lang")
 METADATA_FEATURES = SOURCE_FEATURES * len(METADATA) + 3
 
 
+def _pair_counts(raw: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """How many byte pairs of each text fall on each hashed place."""
+    codes = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(BYTE_PAIRS)).astype(np.int64)
+    text = np.repeat(np.arange(len(edges) - 1, dtype=np.int32), np.diff(edges))
+    counts = np.zeros((len(edges) - 1, BYTE_PAIRS), np.int64)
+    for at in range(0, len(raw) - 1, PAIRS_AT_ONCE):
+        some = raw[at:at + PAIRS_AT_ONCE + 1]
+        row = text[at:at + len(some) - 1].astype(np.int64)
+        places = (row - row[0]) * BYTE_PAIRS + codes[some[:-1].astype(np.int64) * 256 + some[1:]]
+        found = counts[row[0]:row[-1] + 1]
+        found += np.bincount(places, minlength=found.size).reshape(found.shape)
+    return counts
+
+
 def text_features(texts: pa.Array) -> np.ndarray:
     """Square roots of the shares of hashed byte pairs in each text, and the share of words that repeat the one before."""
     raw, edges = text_bytes(texts)
-    codes = (mix(np.arange(1 << 16, dtype=np.uint64)) % np.uint64(BYTE_PAIRS)).astype(np.int64)
-    text = np.repeat(np.arange(len(texts)), np.diff(edges))[:-1]
-    pairs = text * BYTE_PAIRS + codes[raw[:-1].astype(np.int64) * 256 + raw[1:]]
-    counts = np.bincount(pairs, minlength=len(texts) * BYTE_PAIRS).reshape(len(texts), BYTE_PAIRS)
+    counts = _pair_counts(raw, edges)
     words = hash_words(texts)
     again = np.append(0, np.cumsum(np.append(False, words.hashes[1:] == words.hashes[:-1])[:len(words.hashes)]))
     repeated = np.diff(again[words.first]) / (np.diff(words.first) + PRIOR_PAIRS / 6)

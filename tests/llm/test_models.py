@@ -1,8 +1,11 @@
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 
+from fillwise.llm import quality
 from fillwise.llm.language_id import GatedNetwork, identify_languages
 from fillwise.llm.quality import score_quality
 from fillwise.llm.token_counts import PieceCounter, build_tree, edit_tree, read_ranks, recount_after_edits, token_trees
@@ -68,3 +71,15 @@ def test_edited_trees_count_like_a_full_encoding(spark):
     assert {k: r.text for k, r in got.items()} == {1: "1 two three four", 2: "new", None: "no key", 3: "kept as it is"}
     assert all(r.n_tokens == len(counter.encoding.encode_ordinary(r.text)) for r in got.values())
     assert token_trees(docs.limit(0), vocabulary).count() == 0
+
+
+def test_text_features_take_little_memory_and_do_not_depend_on_pieces(monkeypatch):
+    texts = pa.array(["some words of a text, " * 100, None, "", "a"] * 450)
+    quality.text_features(texts)  # leaves tables that later calls share
+    tracemalloc.start()
+    whole = quality.text_features(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most - whole.nbytes < 50_000_000
+    monkeypatch.setattr(quality, "PAIRS_AT_ONCE", 1_501)
+    assert np.array_equal(quality.text_features(texts), whole)
